@@ -10,9 +10,18 @@ from __future__ import annotations
 from importlib import resources
 
 
+_USES = "-- uses: "
+
+
 def statement(name: str) -> str:
-    """Text of ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """Text of ``<name>.sql``, preceded by the shared steps it names on a
+    ``-- uses: <file>`` line."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    prefix = []
+    for line in text.splitlines():
+        if line.startswith(_USES):
+            prefix.append(statement(line[len(_USES):].strip()))
+    return "".join(prefix) + text
 
 
 def names() -> list[str]:
