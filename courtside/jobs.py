@@ -274,3 +274,107 @@ def sample_lines(spark: SparkSession, folder: str, fraction: float = 0.01,
                  seed: int = 42) -> DataFrame:
     """Reproducible Bernoulli sample of distinct player lines."""
     return approx.sample_lines(_lines(spark, folder), fraction, seed)
+
+
+# ------------------------------------------------------------ table store
+
+def _store(spark: SparkSession, store_root: str | None, label: str):
+    from courtside.session import scratch_path
+    from courtside.sources.store import TableStore
+    return TableStore(spark, store_root or scratch_path(spark, label))
+
+
+def _seeded_store(spark: SparkSession, folder: str, store_root: str | None, label: str):
+    """A store holding the folder's three flat tables, each as a set."""
+    from courtside.plans.ingest import FLAT_TABLES
+    store = _store(spark, store_root, label)
+    store.import_tables(folder, FLAT_TABLES)
+    return store
+
+
+def land_bronze(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Append every kept accepted JSON response to bronze, as a set."""
+    store = _store(spark, store_root, "bronze")
+    store.append_distinct("bronze", response_log(spark, folder).bronze())
+    return store.read("bronze")
+
+
+def ingest_run(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest every logged run into a store seeded with the folder's stored
+    tables; returns the stored player lines afterwards."""
+    from courtside.plans.ingest import ingest
+    store = _seeded_store(spark, folder, store_root, "ingest")
+    ingest(response_log(spark, folder), store)
+    return store.read("box_score_lines")
+
+
+def ingest_restart(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest that stops after its comparison rows and is started again; the
+    stored player lines end as after one uninterrupted ingest."""
+    from courtside.plans.ingest import ingest
+    store = _seeded_store(spark, folder, store_root, "restart")
+    ingest(response_log(spark, folder), store, steps=("bronze", "failures", "comparisons"))
+    ingest(response_log(spark, folder), store)
+    return store.read("box_score_lines")
+
+
+def append_latest_run(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest only the most recent run; returns the stored player lines."""
+    from courtside.plans.ingest import ingest, latest_run
+    store = _seeded_store(spark, folder, store_root, "latest")
+    responses, runs = latest_run(read_table(spark, folder, "api_responses"),
+                                 read_table(spark, folder, "ingest_runs"))
+    ingest(ResponseLog(responses, runs), store)
+    return store.read("box_score_lines")
+
+
+def rebuild_stored_tables(spark: SparkSession, folder: str,
+                          store_root: str | None = None) -> DataFrame:
+    """Rebuild the seasons the log covers from the whole log; returns the
+    rebuilt player lines."""
+    from courtside.plans.ingest import rebuild
+    store = _seeded_store(spark, folder, store_root, "rebuild")
+    rebuild(response_log(spark, folder), store)
+    return store.read("box_score_lines")
+
+
+def replay_from_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the runs with an explicit start code would add."""
+    from courtside.plans.ingest import new_replayed_lines, replay_runs
+    responses, runs = replay_runs(read_table(spark, folder, "api_responses"),
+                                  read_table(spark, folder, "ingest_runs"))
+    return new_replayed_lines(ResponseLog(responses, runs), _lines(spark, folder))
+
+
+def refresh_season_stats(spark: SparkSession, folder: str,
+                         store_root: str | None = None) -> DataFrame:
+    """Merge freshly computed season averages into the published table."""
+    from courtside.plans.refresh import TARGET, refresh_season_stats as refresh
+    store = _store(spark, store_root, "season-stats")
+    store.import_tables(folder, [TARGET])
+    refresh(store, _lines(spark, folder))
+    return store.read(TARGET)
+
+
+def refresh_selected_seasons(spark: SparkSession, folder: str, seasons: list[str] | None = None,
+                             store_root: str | None = None) -> DataFrame:
+    """Merge fresh averages of the listed seasons (default E2025) only."""
+    from courtside.plans.refresh import TARGET, refresh_season_stats as refresh
+    store = _store(spark, store_root, "season-stats")
+    store.import_tables(folder, [TARGET])
+    refresh(store, _lines(spark, folder), seasons or ["E2025"])
+    return store.read(TARGET)
+
+
+def distinct_stored_tables(spark: SparkSession, folder: str,
+                           store_root: str | None = None) -> DataFrame:
+    """Copy the three flat tables into a store as they are, then rewrite the
+    seasons holding exact duplicates; returns the player lines."""
+    from courtside.plans.ingest import FLAT_TABLES
+    from courtside.plans.refresh import remove_duplicates
+    store = _store(spark, store_root, "distinct")
+    for name in FLAT_TABLES:
+        table = read_table(spark, folder, name)
+        store.replace_partitions(name, table)
+        remove_duplicates(store, name)
+    return store.read("box_score_lines")

@@ -1,4 +1,5 @@
 -- Failure counts per run and season, by reason.
+-- uses: response_log_all
 -- uses: response_log_base
 SELECT run_stamp, season_code,
        count(reason) FILTER (WHERE kept) AS failed_requests,

@@ -1,4 +1,5 @@
 -- Team comparison rows of object payloads whose game has a valid header.
+-- uses: response_log_all
 -- uses: response_log_base
 SELECT DISTINCT printf('%s_%03d', season_code, game_code) AS game_id, ctx_round AS round, ctx_phase AS phase, season_code,
        CASE WHEN json_type(j->'DefensiveReboundsA') IN ('UBIGINT', 'BIGINT') OR (json_type(j->'DefensiveReboundsA') = 'VARCHAR' AND regexp_full_match(j->>'DefensiveReboundsA', '[+-]?[0-9]+')) THEN CAST(j->>'DefensiveReboundsA' AS BIGINT) END AS defensive_rebounds_a,

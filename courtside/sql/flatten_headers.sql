@@ -1,4 +1,5 @@
 -- Typed game rows of valid accepted headers within the cut-off.
+-- uses: response_log_all
 -- uses: response_log_base
 SELECT DISTINCT printf('%s_%03d', season_code, game_code) AS game_id,
        (j->>'CodeTeamA') || '-' || (j->>'CodeTeamB') AS game,

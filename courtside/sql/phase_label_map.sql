@@ -1,4 +1,5 @@
 -- Raw phase texts of valid kept headers with label, stored phase and bucket.
+-- uses: response_log_all
 -- uses: response_log_base
 SELECT j->>'Phase' AS raw_phase, any_value(label) AS label, upper(any_value(label)) AS stored_phase,
        any_value(CASE WHEN starts_with(label, 'Reg') THEN 'RegularSeason'

@@ -2,9 +2,9 @@
 -- once; an attempt with a 429 or null status is spoiled; the accepted attempt
 -- is the smallest unspoiled one; bodies are decoded with DuckDB's JSON
 -- functions; the cut-off is a running window over one row per game.
-WITH log AS (
+log AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM api_responses) WHERE rn = 1
+        SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM log_source) WHERE rn = 1
 ), att AS (
     SELECT run_stamp, season_code, game_code, attempt,
            bool_or(status_code IS NULL OR status_code = 429) AS spoiled,
@@ -112,7 +112,7 @@ WITH log AS (
                 WHEN r.api = 'Boxscore' AND r.box_error IS NOT NULL THEN 'bad_boxscore' END AS reason
     FROM rows2 r JOIN gctx g USING (run_stamp, season_code, game_code)
 ), limits AS (
-    SELECT run_stamp, season_code, any_value(failed_extractions_limit) AS lim FROM ingest_runs GROUP BY ALL
+    SELECT run_stamp, season_code, any_value(failed_extractions_limit) AS lim FROM runs_source GROUP BY ALL
 ), per_game AS (
     SELECT run_stamp, season_code, game_code,
            CAST(count(*) FILTER (WHERE hv AND starts_with(label, 'FinalFour')) AS BIGINT) AS ff,

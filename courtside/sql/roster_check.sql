@@ -1,4 +1,5 @@
 -- Listed and kept players of each accepted box score and the first error.
+-- uses: response_log_all
 -- uses: response_log_base
 , all_blocks AS (SELECT run_stamp, season_code, game_code,
                         unnest(CAST(json_extract(j, '$.Stats[*]') AS JSON[])) AS blk

@@ -1,4 +1,5 @@
 -- Throttling and transport errors per run and season.
+-- uses: response_log_all
 -- uses: response_log_base
 SELECT run_stamp, season_code, count(*) AS games, CAST(sum(spoiled_attempts) AS BIGINT) AS spoiled_attempts,
        CAST(sum(throttled) AS BIGINT) AS throttled, CAST(sum(transport_errors) AS BIGINT) AS transport_errors,

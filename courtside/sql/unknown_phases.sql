@@ -1,4 +1,5 @@
 -- Valid kept headers whose phase label matches no bucket.
+-- uses: response_log_all
 -- uses: response_log_base
 SELECT run_stamp, season_code, game_code, label AS phase_label, url
 FROM detail WHERE hv AND kept AND (CASE WHEN starts_with(label, 'Reg') THEN 'RegularSeason'
