@@ -19,7 +19,7 @@ first error are kept, later ones dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.payload import (OBJECT, field, flag_field, has_key, integer_field,
@@ -100,47 +100,63 @@ def _player_error(p: Column) -> Column:
             .when(missing_any, "missing_key"))
 
 
-def box_analysis(v: Column, obj: Column) -> Column:
-    """Struct of the box-score reading: ``game`` label, ``listed`` players,
-    ``kept`` player objects and the first ``error`` (null when none)."""
-    quarters = variant_as(v, "$.ByQuarter", PLAYERS)
+def with_box_analysis(df: DataFrame, v: str = "v", is_object: str = "is_object",
+                      is_box: Column | None = None) -> DataFrame:
+    """Add struct column ``box`` reading a box score: the ``game`` label, the
+    ``listed`` players, the ``kept`` player objects and the first ``error``
+    (null when none).  Only rows where ``is_box`` holds are read.
+
+    The reading is staged over successive projections so every array is
+    built once per response: blocks, then per-block checks, then the cut.
+    """
+    is_box = F.lit(True) if is_box is None else is_box
+    vc = F.col(v)
+    staged = df.withColumn("_bx_on", is_box & vc.isNotNull())
+    on = F.col("_bx_on")
+    staged = staged.withColumn("_bx_q", F.when(on, variant_as(vc, "$.ByQuarter", PLAYERS))) \
+                   .withColumn("_bx_s", F.when(on, variant_as(vc, "$.Stats", "array<variant>")))
+    staged = staged.withColumn("_bx_b", F.transform("_bx_s", lambda b: F.struct(
+        variant_as(b, "$", OBJECT).alias("m"),
+        variant_as(b, "$.PlayersStats", PLAYERS).alias("ps"))))
+    staged = staged.withColumn("_bx_c", F.transform("_bx_b", lambda b: F.struct(
+        (b["m"].isNull() | ~has_key(b["m"], "Team") | b["ps"].isNull()
+         | F.coalesce(F.size(b["ps"]) == 0, F.lit(True))).alias("bad"),
+        F.transform(b["ps"], lambda p: _player_error(p)).alias("errors"))))
+    # Players kept in each block before its first problem; -1 = no problem.
+    staged = staged.withColumn("_bx_cut", F.transform("_bx_c", lambda c: F.when(
+        c["bad"], F.lit(0)).otherwise(
+        F.array_position(F.transform(c["errors"], lambda e: e.isNotNull()), True).cast("int") - 1)))
+    staged = staged.withColumn("_bx_eb", F.array_position(
+        F.transform("_bx_cut", lambda c: c >= 0), True).cast("int"))
+    quarters, stats, blocks = F.col("_bx_q"), F.col("_bx_s"), F.col("_bx_b")
+    checks, cut, err_block = F.col("_bx_c"), F.col("_bx_cut"), F.col("_bx_eb")
     few_quarters = (quarters.isNull() | (F.size(quarters) < 2)
                     | ~has_key(F.get(quarters, 0), "Team") | ~has_key(F.get(quarters, 1), "Team"))
-    stats = variant_as(v, "$.Stats", "array<variant>")
-    blocks = F.transform(stats, lambda b: F.struct(
-        variant_as(b, "$", OBJECT).alias("m"),
-        variant_as(b, "$.PlayersStats", PLAYERS).alias("ps")))
-    block_bad = F.transform(blocks, lambda b: (
-        b["m"].isNull() | ~has_key(b["m"], "Team") | b["ps"].isNull()
-        | F.coalesce(F.size(b["ps"]) == 0, F.lit(True))))
-    # Players kept in each block before its first bad player; -1 = no error.
-    block_cut = F.transform(blocks, lambda b, i: F.when(
-        F.get(block_bad, i), F.lit(0)).otherwise(
-        F.array_position(F.transform(b["ps"], lambda p: _player_error(p).isNotNull()),
-                         True).cast("int") - 1))
-    err_block = F.array_position(F.transform(block_cut, lambda c: c >= 0), True).cast("int")
     empty = F.array().cast(PLAYERS)
     kept = F.flatten(F.transform(blocks, lambda b, i: (
         F.when((err_block == 0) | (i + 1 < err_block), b["ps"])
-        .when((i + 1 == err_block) & ~F.get(block_bad, i),
-              F.slice(b["ps"], F.lit(1), F.get(block_cut, i)))
+        .when((i + 1 == err_block) & ~F.get(checks, i)["bad"],
+              F.slice(b["ps"], F.lit(1), F.get(cut, i)))
         .otherwise(empty))))
     bad_pos = err_block - 1
-    first_error = F.when(F.get(block_bad, bad_pos), F.lit("bad_block")).otherwise(
-        _player_error(F.get(F.get(blocks, bad_pos)["ps"], F.get(block_cut, bad_pos))))
-    error = (F.when(obj.isNull(), F.lit("not_object"))
+    bad_check = F.get(checks, bad_pos)
+    first_error = F.when(bad_check["bad"], F.lit("bad_block")).otherwise(
+        F.get(bad_check["errors"], F.get(cut, bad_pos)))
+    error = (F.when(~F.col(is_object), F.lit("not_object"))
              .when(few_quarters, F.lit("few_quarters"))
              .when(stats.isNull(), F.lit("no_stats"))
              .when(err_block > 0, first_error))
     listed = F.aggregate(F.transform(blocks, lambda b: F.coalesce(F.size(b["ps"]), F.lit(0))),
                          F.lit(0), lambda acc, n: acc + n)
-    usable = obj.isNotNull() & ~few_quarters & stats.isNotNull()
+    usable = F.col(is_object) & ~few_quarters & stats.isNotNull()
     game = matchup(field(F.get(quarters, 0), "Team"), field(F.get(quarters, 1), "Team"))
-    return F.struct(
+    box = F.when(on, F.struct(
         game.alias("game"),
         F.when(stats.isNotNull(), listed).otherwise(0).cast("long").alias("listed"),
         F.when(usable, kept).otherwise(empty).alias("kept"),
-        error.alias("error"))
+        error.alias("error")))
+    return staged.withColumn("box", box).drop("_bx_on", "_bx_q", "_bx_s", "_bx_b", "_bx_c",
+                                              "_bx_cut", "_bx_eb")
 
 
 def player_columns(p: Column) -> list[Column]:

@@ -26,9 +26,9 @@ from courtside.functions.scalars import (BUCKET_COUNTERS, elapsed_label, game_id
                                          phase_bucket)
 from courtside.operators import attempts as att
 from courtside.operators.attempts import GAME_KEY, RUN_KEY
-from courtside.operators.payloads import (box_analysis, comparison_columns, header_columns,
-                                          header_date, header_game, header_label,
-                                          header_round, header_valid, player_columns)
+from courtside.operators.payloads import (comparison_columns, header_columns, header_date,
+                                          header_game, header_label, header_round,
+                                          header_valid, player_columns, with_box_analysis)
 from courtside.schemas import RESPONSES, RUNS
 
 DEFAULT_FAILURE_LIMIT = 50
@@ -80,25 +80,34 @@ class ResponseLog:
     # ----------------------------------------------------------- decoding
     @cached_property
     def decoded(self) -> DataFrame:
-        """Rows of accepted attempts with their body decoded once."""
+        """Rows of accepted attempts with their body decoded once.
+
+        Only Header and Comparison bodies are read as string maps; a box
+        score is read through its VARIANT in staged projections.
+        """
         rows = att.accepted_rows(self.log, self.games)
-        parsed = rows.withColumn("v", parse_body("body"))
         api = F.col("api")
-        v, obj = F.col("v"), F.col("obj")
+        parsed = rows.withColumn("v", parse_body("body"))
+        v = F.col("v")
+        # A valid JSON text starting with "{" is an object.
+        parsed = parsed.withColumn(
+            "is_object", v.isNotNull() & F.ltrim(F.col("body")).startswith("{"))
+        parsed = parsed.withColumn("obj", F.when(api.isin("Header", "Comparison"), as_object(v)))
+        parsed = with_box_analysis(parsed, is_box=api == "Boxscore")
+        obj = F.col("obj")
         is_header = api == "Header"
-        staged = parsed.withColumn("obj", as_object(v))
         valid = F.coalesce(is_header & header_valid(v, obj), F.lit(False))
-        return staged.select(
+        return parsed.select(
             "response_id", *GAME_KEY, "attempt", "api", "url", "status_code", "body",
             "fetched_at",
             v.isNotNull().alias("is_json"),
-            obj.isNotNull().alias("is_object"),
+            "is_object",
             obj,
             valid.alias("header_valid"),
             F.when(is_header, field(obj, "Phase")).alias("raw_phase"),
             F.when(valid, header_label(obj)).alias("label"),
             F.when(valid, header_round(obj)).alias("header_round"),
-            F.when((api == "Boxscore") & v.isNotNull(), box_analysis(v, obj)).alias("box"))
+            "box")
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -223,26 +232,31 @@ class ResponseLog:
 
     # ------------------------------------------------------------ summary
     def run_summary(self) -> DataFrame:
-        """One audit record per run row that has log rows."""
+        """One audit record per run row that has log rows, from a single
+        aggregation over the decoded detail."""
         d = self.detail
-        counts = self.phase_counts()
-        fails = self.failure_counts().select(*RUN_KEY, F.col("failed_requests")
-                                             .alias("number_of_failed_extractions"))
-        kept_rows = d.where("kept")
-        progress = kept_rows.groupBy(*RUN_KEY).agg(
-            F.max("game_code").alias("game_code_counter"),
-            F.max("fetched_at").alias("last_fetched_at"))
-        unknown = (self.unknown_phases().groupBy(*RUN_KEY)
-                   .agg(F.sort_array(F.collect_list(F.struct(
-                       "game_code", F.col("phase_label").alias("phase"), "url"))).alias("u"))
-                   .select(*RUN_KEY, F.transform("u", lambda x: F.struct(
-                       x["phase"].alias("phase"), x["url"].alias("url"))).alias("unknown_phase")))
+        counted = d["header_valid"] & d["kept"]
+        bucket = phase_bucket(F.col("label"))
+        failed = d["kept"] & d["reason"].isNotNull()
+        unknown = F.when(counted & bucket.isNull(), F.struct(
+            "game_code", F.col("label").alias("phase"), "url"))
+        aggs = [F.count_distinct(F.when(counted, F.col("game_code")))
+                .alias("total_number_of_games")]
+        aggs += [F.count_distinct(F.when(counted & (bucket == b), F.col("game_code"))).alias(name)
+                 for b, name in BUCKET_COUNTERS]
+        aggs += [F.count(F.when(failed, 1)).alias("number_of_failed_extractions"),
+                 F.max(F.when(d["kept"], F.col("game_code"))).alias("game_code_counter"),
+                 F.max(F.when(d["kept"], F.col("fetched_at"))).alias("last_fetched_at"),
+                 F.sort_array(F.collect_list(unknown)).alias("unknown_list")]
+        per_run = d.groupBy(*RUN_KEY).agg(*aggs)
         requested = self.games.groupBy(*RUN_KEY).agg(F.min("game_code").alias("first_requested"))
         runs = self.runs.join(requested, RUN_KEY, "inner")
-        empty_unknown = F.array().cast("array<struct<phase:string,url:string>>")
-        out = (runs.join(counts, RUN_KEY, "left").join(fails, RUN_KEY, "left")
-               .join(progress, RUN_KEY, "left").join(unknown, RUN_KEY, "left"))
+        out = runs.join(per_run, RUN_KEY, "left")
         count_cols = ["total_number_of_games"] + [name for _, name in BUCKET_COUNTERS]
+        unknown_phase = F.transform(
+            F.coalesce(F.col("unknown_list"), F.array().cast(
+                "array<struct<game_code:bigint,phase:string,url:string>>")),
+            lambda x: F.struct(x["phase"].alias("phase"), x["url"].alias("url")))
         return out.select(
             *RUN_KEY, "competition",
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
@@ -251,7 +265,7 @@ class ResponseLog:
             F.col("failed_extractions_limit").alias("limit_of_failed_extractions"),
             "game_code_counter",
             F.coalesce("game_code_start", "first_requested").alias("game_code_start"),
-            F.coalesce("unknown_phase", empty_unknown).alias("unknown_phase"),
+            unknown_phase.alias("unknown_phase"),
             elapsed_label(F.col("started_at"), F.col("last_fetched_at")).alias("time_counter"))
 
     # ----------------------------------------------------------- flatten
