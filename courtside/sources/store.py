@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.rows import null_safe_subtract
-from courtside.schemas import (BRONZE, FAILURE_LOG, PLAYER_SEASON_STATS, STORED_TABLES)
+from courtside.schemas import (BRONZE, FAILURE_LOG, PLAYER_SEASON_STATS, RESPONSES, RUNS,
+                               STORED_TABLES)
 from courtside.sources.tables import read_table
 
 RUN_SUMMARY_PARTITIONS = ["competition", "season_code", "run_stamp"]
@@ -40,9 +41,16 @@ LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     "box_score_lines": (STORED_TABLES["box_score_lines"], ["season_code"]),
     "player_season_stats": (PLAYER_SEASON_STATS, ["season_code"]),
     "failure_log": (FAILURE_LOG, ["season_code"]),
+    "response_log": (RESPONSES, ["season_code"]),
+    "landed_lines": (STORED_TABLES["box_score_lines"], ["season_code"]),
 }
 
 
+def register_table(name: str, schema: T.StructType, partitions: list[str]) -> None:
+    """Declare another stored table (schema and partition columns)."""
+    LAYOUT[name] = (schema, partitions)
+
+
 class TableStore:
     """Stored tables below ``root`` (any Hadoop file system path)."""
 
@@ -98,26 +106,45 @@ class TableStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(self.path(name)))
 
-    def clear_partitions(self, name: str, seasons: list[str]) -> None:
-        """Empty the named seasons with a static partition overwrite."""
-        if not seasons or not self.exists(name):
+    def clear_partitions(self, name: str, values: list) -> None:
+        """Empty the named partitions with a static partition overwrite.
+
+        ``values`` holds one partition value (tables partitioned by one
+        column) or one tuple of values (several columns) per partition.
+        """
+        if not values or not self.exists(name):
             return
         schema, parts = LAYOUT[name]
-        if parts != ["season_code"]:
-            raise ValueError(f"{name} is not partitioned by season alone")
         view = f"courtside_{name}_{uuid.uuid4().hex[:8]}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        data = [f for f in schema.fields if f.name not in parts]
+        part_fields = [next(f for f in schema.fields if f.name == p) for p in parts]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + part_fields)
         self.spark.sql(f"CREATE TABLE {view} ({cols}) USING parquet "
-                       f"PARTITIONED BY (season_code) LOCATION '{self.path(name)}'")
+                       f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.path(name)}'")
         try:
             data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                                  for f in schema.fields if f.name != "season_code")
-            for season in seasons:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (season_code = '{season}') "
+                                  for f in data)
+            for value in values:
+                value = value if isinstance(value, (tuple, list)) else (value,)
+                spec = ", ".join(f"{p} = '{v}'" for p, v in zip(parts, value))
+                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) "
                                f"SELECT {data_cols} WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
+    def replace_slices(self, name: str, rows: DataFrame, slices: list) -> None:
+        """Make the table's partitions among ``slices`` hold exactly ``rows``:
+        partitions with rows are rewritten, the others emptied."""
+        _, parts = LAYOUT[name]
+        rows = rows.persist()
+        try:
+            present = {tuple(r) if len(parts) > 1 else r[0]
+                       for r in rows.select(*parts).distinct().collect()}
+            self.replace_partitions(name, rows)
+            self.clear_partitions(name, [v for v in slices if v not in present])
+        finally:
+            rows.unpersist()
+
     # ------------------------------------------------------- side files
     def write_failure_lines(self, failures: DataFrame) -> None:
         """Failure list per run and season as text lines
