@@ -378,3 +378,9 @@ def distinct_stored_tables(spark: SparkSession, folder: str,
         store.replace_partitions(name, table)
         remove_duplicates(store, name)
     return store.read("box_score_lines")
+
+
+def payload_key_census(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each payload key is present, null or not an integer."""
+    from courtside.operators.census import payload_key_census as census
+    return census(read_table(spark, folder, "api_responses"))

@@ -15,7 +15,7 @@ def _value(v):
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _value(x)) for k, x in v.items())
+        return tuple(_value(x) for x in v.values())
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):
