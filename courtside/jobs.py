@@ -384,3 +384,23 @@ def payload_key_census(spark: SparkSession, folder: str) -> DataFrame:
     """How often each payload key is present, null or not an integer."""
     from courtside.operators.census import payload_key_census as census
     return census(read_table(spark, folder, "api_responses"))
+
+
+# -------------------------------------------------------------- ratings
+
+def opponent_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of teams linked by games, per season."""
+    from courtside.operators.ratings import opponent_components as run
+    return run(_headers(spark, folder))
+
+
+def team_margin_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares team ratings from score margins, per season."""
+    from courtside.operators.ratings import team_margin_ratings as run
+    return run(_headers(spark, folder))
+
+
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating of every team after each season."""
+    from courtside.operators.ratings import team_elo_ratings as run
+    return run(_headers(spark, folder))
