@@ -404,3 +404,23 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Elo rating of every team after each season."""
     from courtside.operators.ratings import team_elo_ratings as run
     return run(_headers(spark, folder))
+
+
+# --------------------------------------------------------------- models
+
+def player_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Playing-style groups of players from per-game averages."""
+    from courtside.operators.models import player_style_clusters as run
+    return run(_lines(spark, folder))
+
+
+def game_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out games scored by a win model over comparison metrics."""
+    from courtside.operators.models import game_outcome_model as run
+    return run(_comparisons(spark, folder), _headers(spark, folder))
+
+
+def player_impact_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge-adjusted impact of each player on the score margin, per season."""
+    from courtside.operators.models import player_impact_ratings as run
+    return run(_lines(spark, folder), _headers(spark, folder))
