@@ -424,3 +424,11 @@ def player_impact_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge-adjusted impact of each player on the score margin, per season."""
     from courtside.operators.models import player_impact_ratings as run
     return run(_lines(spark, folder), _headers(spark, folder))
+
+
+def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the parallel fetch loop over every logged game, each endpoint
+    answered with its recorded responses; reproduces the log's requests."""
+    from courtside.sources.fetch import replay_log
+    return replay_log(read_table(spark, folder, "api_responses"),
+                      read_table(spark, folder, "ingest_runs"))

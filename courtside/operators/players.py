@@ -18,6 +18,7 @@ from courtside.functions.rows import distinct_projection
 from courtside.functions.scalars import (REGULAR_SEASON, game_code_of, minutes_to_seconds,
                                          strip_blanks)
 from courtside.operators.season_stats import display_name, season_averages
+from courtside.session import ship_package
 
 
 @F.pandas_udf(T.StringType())
@@ -34,6 +35,7 @@ def fold_name(names: pd.Series) -> pd.Series:
 
 def player_names(lines: DataFrame) -> DataFrame:
     """One display name per player and how many spellings the lines hold."""
+    ship_package(lines.sparkSession)
     rows = lines.select("player_id", "season_code", "game_id", "player")
     code = F.coalesce(game_code_of("game_id"), F.lit(2**62))
     named = F.col("player").isNotNull()
