@@ -100,12 +100,18 @@ def throttle_report(games: DataFrame) -> DataFrame:
 
 
 def accepted_rows(log: DataFrame, games: DataFrame) -> DataFrame:
-    """Log rows of accepted attempts, each response once.
+    """Log rows of accepted attempts (copies not yet removed).
 
-    The semi-join is keyed by attempt, so a game's many spoiled attempts spread
-    over tasks; the de-duplication reuses the join's partitioning.
+    The semi-join is keyed by attempt, so a game's many spoiled attempts
+    spread over tasks instead of meeting in one.
     """
     accepted = (games.where(F.col("accepted_attempt").isNotNull())
                 .select(*GAME_KEY, F.col("accepted_attempt").alias("attempt")))
-    return (log.join(accepted, ATTEMPT_KEY, "left_semi")
-            .dropDuplicates(ATTEMPT_KEY + ["response_id"]))
+    return log.join(accepted, ATTEMPT_KEY, "left_semi")
+
+
+def clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Cluster rows by ``keys`` (a prefix of the game key) and keep each
+    response once; the per-game and per-season steps downstream reuse this
+    one exchange."""
+    return rows.repartition(*keys).dropDuplicates(ATTEMPT_KEY + ["response_id"])

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.payload import as_object, field, parse_body
+from courtside.functions.running import totals_before
 from courtside.functions.scalars import (BUCKET_COUNTERS, elapsed_label, game_id,
                                          phase_bucket)
 from courtside.operators import attempts as att
@@ -44,11 +45,14 @@ class ResponseLog:
     """The response log of one or more ingest runs and their parameters.
 
     ``seasons`` restricts the log to those season codes and ``start_code``
-    ignores games below an explicit first game code.
+    ignores games below an explicit first game code.  ``bucketed_cutoff``
+    computes the running cut-off as a bucketed prefix sum, for runs too long
+    for one task.
     """
 
     def __init__(self, responses: DataFrame, runs: DataFrame,
-                 seasons: list[str] | None = None, start_code: int | None = None):
+                 seasons: list[str] | None = None, start_code: int | None = None,
+                 bucketed_cutoff: bool = False):
         log = responses.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields])
         run_cols = runs.select(*[F.col(f.name).cast(f.dataType) for f in RUNS.fields])
         if seasons:
@@ -60,6 +64,10 @@ class ResponseLog:
         # Copies of a run row are identical; keep one per run and season.
         self.runs = run_cols.dropDuplicates(RUN_KEY)
         self._detail_cache: DataFrame | None = None
+        # The running cut-off works on one compact row per game.  A plain
+        # window per run and season suits runs of ordinary length; the
+        # bucketed prefix sum spreads a single enormous run over many tasks.
+        self.bucketed_cutoff = bucketed_cutoff
 
     # ---------------------------------------------------------- attempts
     @cached_property
@@ -80,12 +88,17 @@ class ResponseLog:
     # ----------------------------------------------------------- decoding
     @cached_property
     def decoded(self) -> DataFrame:
-        """Rows of accepted attempts with their body decoded once.
+        """Rows of accepted attempts with their body decoded once, each
+        response once, clustered by run and season (by game when the cut-off
+        is bucketed).
 
         Only Header and Comparison bodies are read as string maps; a box
         score is read through its VARIANT in staged projections.
         """
-        rows = att.accepted_rows(self.log, self.games)
+        # One shuffle of body-carrying rows (accepted attempts only), then
+        # every body is decoded in parallel after it.
+        rows = att.clustered(att.accepted_rows(self.log, self.games),
+                             GAME_KEY if self.bucketed_cutoff else RUN_KEY)
         api = F.col("api")
         parsed = rows.withColumn("v", parse_body("body"))
         v = F.col("v")
@@ -97,7 +110,7 @@ class ResponseLog:
         obj = F.col("obj")
         is_header = api == "Header"
         valid = F.coalesce(is_header & header_valid(v, obj), F.lit(False))
-        return parsed.select(
+        decoded = parsed.select(
             "response_id", *GAME_KEY, "attempt", "api", "url", "status_code", "body",
             "fetched_at",
             v.isNotNull().alias("is_json"),
@@ -108,6 +121,7 @@ class ResponseLog:
             F.when(valid, header_label(obj)).alias("label"),
             F.when(valid, header_round(obj)).alias("header_round"),
             "box")
+        return decoded
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -115,16 +129,16 @@ class ResponseLog:
         cut-off and publication flags."""
         if self._detail_cache is not None:
             return self._detail_cache
-        d = self.decoded.repartition(*RUN_KEY)
-        w_game = Window.partitionBy(*GAME_KEY)
-        w_before = (Window.partitionBy(*RUN_KEY).orderBy("game_code")
-                    .rangeBetween(Window.unboundedPreceding, -1))
         api = F.col("api")
         is_header = api == "Header"
-        header_ok = F.max(F.col("header_valid").cast("int")).over(w_game) == 1
+        w_game = Window.partitionBy(*GAME_KEY)
+        d = self.decoded
+        if self.bucketed_cutoff:
+            # Two branches read the decoded rows; keep them to decode once.
+            d = d.persist(StorageLevel.MEMORY_AND_DISK)
         d = d.select(
             "*",
-            header_ok.alias("header_ok"),
+            (F.max(F.col("header_valid").cast("int")).over(w_game) == 1).alias("header_ok"),
             F.max("header_round").over(w_game).alias("ctx_round"),
             F.max("label").over(w_game).alias("ctx_label"),
             F.max(is_header.cast("int")).over(w_game).alias("has_header_row"),
@@ -137,15 +151,34 @@ class ResponseLog:
                   .when(api.isin("Boxscore", "Comparison") & ~F.col("header_ok"), "no_context")
                   .when((api == "Comparison") & ~F.col("is_object"), "bad_comparison")
                   .when((api == "Boxscore") & F.col("box.error").isNotNull(), "bad_boxscore"))
+        d = d.withColumn("reason", reason)
         final_four = (F.col("header_valid") & F.col("label").startswith("FinalFour")).cast("long")
-        d = d.withColumn("reason", reason).withColumn("ff_row", final_four)
         failed = F.col("reason").isNotNull().cast("long")
-        d = d.select(
-            "*",
-            F.coalesce(F.sum("ff_row").over(w_before), F.lit(0)).alias("final_four_before"),
-            F.coalesce(F.sum(failed).over(w_before), F.lit(0)).alias("failures_before"),
-            F.sum("ff_row").over(w_game).alias("final_four_game"),
-            F.sum(failed).over(w_game).alias("failures_game"))
+        d = d.select("*", F.sum(final_four).over(w_game).alias("final_four_game"),
+                     F.sum(failed).over(w_game).alias("failures_game"))
+        if self.bucketed_cutoff:
+            # One compact row per game; a prefix sum over buckets of games
+            # spreads even a single enormous run over many tasks.
+            per_game = d.where("game_first_row").select(*GAME_KEY, "final_four_game",
+                                                        "failures_game")
+            cut = totals_before(per_game, RUN_KEY, "game_code",
+                                ["final_four_game", "failures_game"])
+            d = d.join(cut.select(*GAME_KEY, F.col("final_four_game_before")
+                                  .alias("final_four_before"),
+                                  F.col("failures_game_before").alias("failures_before")),
+                       GAME_KEY)
+        else:
+            # Rows are clustered by run and season: a running window over the
+            # same partitioning, strictly earlier game codes only.
+            earlier = (Window.partitionBy(*RUN_KEY).orderBy("game_code")
+                       .rangeBetween(Window.unboundedPreceding, -1))
+            d = d.select("*",
+                         F.coalesce(F.sum(F.when(F.col("game_first_row"),
+                                                 F.col("final_four_game"))).over(earlier),
+                                    F.lit(0)).alias("final_four_before"),
+                         F.coalesce(F.sum(F.when(F.col("game_first_row"),
+                                                 F.col("failures_game"))).over(earlier),
+                                    F.lit(0)).alias("failures_before"))
         limits = self.runs.select(*RUN_KEY, "failed_extractions_limit")
         pending = att.first_pending(self.games)
         d = d.join(limits, RUN_KEY, "left").join(pending, RUN_KEY, "left")
