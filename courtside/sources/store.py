@@ -96,13 +96,14 @@ class TableStore:
             fresh = null_safe_subtract(batch, current)
         else:
             fresh = batch.distinct()
-        (fresh.repartition(*parts).write.mode("append").partitionBy(*parts)
-         .parquet(self.path(name)))
+        # Written straight from the de-duplication's tasks: a season holding
+        # most rows is still written by many tasks, one file per task.
+        fresh.write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``rows``."""
         _, parts = LAYOUT[name]
-        (self._conform(name, rows).repartition(*parts).write.mode("overwrite")
+        (self._conform(name, rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(self.path(name)))
 
