@@ -120,36 +120,35 @@ def rebound_total_mismatch(lines: DataFrame) -> DataFrame:
             .select(*cols, (t - o - d).alias("gap")))
 
 
-def _line_sums(lines: DataFrame, by_starter: bool = False) -> DataFrame:
-    cols = ["game_id", "team_id", "points"] + (["is_starter"] if by_starter else [])
-    rows = distinct_projection(lines, cols).withColumn("team", strip_blanks("team_id"))
-    keys = ["game_id", "team"]
-    if by_starter:
-        rows = rows.withColumn("starter", F.coalesce(F.col("is_starter") == 1, F.lit(False)))
-        keys.append("starter")
-    return rows.groupBy(*keys).agg(F.sum("points").alias("pts"))
+def _team_lines(lines: DataFrame) -> DataFrame:
+    """Per game and trimmed team code of the distinct lines: line count,
+    points, and starters' and bench points (a null starter flag is bench)."""
+    rows = distinct_projection(lines, ["game_id", "team_id", "points", "is_starter"])
+    starter = F.coalesce(F.col("is_starter") == 1, F.lit(False))
+    return (rows.groupBy("game_id", strip_blanks("team_id").alias("team"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("points").alias("pts"),
+                 F.sum(F.when(starter, F.col("points"))).alias("st"),
+                 F.sum(F.when(~starter, F.col("points"))).alias("bn")))
 
 
 def box_vs_header_scores(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each stored game's score against the sum of its player points."""
-    games = headers.select("game_id", "team_id_a", "team_id_b", "score_a", "score_b").distinct()
-    sums = _line_sums(lines)
-    count = (distinct_projection(lines, ["game_id"]).groupBy("game_id")
-             .agg(F.count(F.lit(1)).alias("lines")))
-    a = sums.select("game_id", F.col("team").alias("ta"), F.col("pts").alias("points_a"))
-    b = sums.select("game_id", F.col("team").alias("tb"), F.col("pts").alias("points_b"))
-    j = (games.withColumn("ta", strip_blanks("team_id_a")).withColumn("tb", strip_blanks("team_id_b"))
-         .join(a, ["game_id", "ta"], "left").join(b, ["game_id", "tb"], "left")
-         .join(count, "game_id", "left"))
+    games = (headers.select("game_id", "team_id_a", "team_id_b", "score_a", "score_b").distinct()
+             .withColumn("ta", strip_blanks("team_id_a")).withColumn("tb", strip_blanks("team_id_b")))
+    key = ["game_id", "team_id_a", "team_id_b", "score_a", "score_b"]
+    j = games.join(_team_lines(lines), "game_id", "left")
+    per_game = j.groupBy(*key).agg(
+        F.sum(F.when(F.col("team") == F.col("ta"), F.col("pts"))).alias("points_a"),
+        F.sum(F.when(F.col("team") == F.col("tb"), F.col("pts"))).alias("points_b"),
+        F.sum("n").alias("lines"))
     pa = F.coalesce(F.col("points_a"), F.lit(0)).cast("long")
     pb = F.coalesce(F.col("points_b"), F.lit(0)).cast("long")
     known = (F.col("score_a").isNotNull() & F.col("score_b").isNotNull()
              & F.col("team_id_a").isNotNull() & F.col("team_id_b").isNotNull())
     matches = F.when(known, (F.col("score_a") == pa) & (F.col("score_b") == pb))
-    return j.select("game_id", "team_id_a", "team_id_b", "score_a", "score_b",
-                    pa.alias("points_a"), pb.alias("points_b"),
-                    F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
-                    matches.alias("matches"))
+    return per_game.select(*key, pa.alias("points_a"), pb.alias("points_b"),
+                           F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+                           matches.alias("matches"))
 
 
 def game_teams(headers: DataFrame) -> DataFrame:
@@ -167,26 +166,21 @@ def game_teams(headers: DataFrame) -> DataFrame:
 def comparison_vs_box_points(comparisons: DataFrame, lines: DataFrame,
                              headers: DataFrame) -> DataFrame:
     """Starters and bench points of each comparison against the player lines."""
-    comp = comparisons.select("game_id", "points_starters_a", "points_bench_a",
-                              "points_starters_b", "points_bench_b").distinct()
-    teams = game_teams(headers)
-    sums = _line_sums(lines, by_starter=True)
-    piv = sums.groupBy("game_id", "team").agg(
-        F.sum(F.when(F.col("starter"), F.col("pts"))).alias("st"),
-        F.sum(F.when(~F.col("starter"), F.col("pts"))).alias("bn"))
-    a = piv.select("game_id", F.col("team").alias("team_a"), F.col("st").alias("line_starters_a"),
-                   F.col("bn").alias("line_bench_a"))
-    b = piv.select("game_id", F.col("team").alias("team_b"), F.col("st").alias("line_starters_b"),
-                   F.col("bn").alias("line_bench_b"))
-    j = (comp.join(teams, "game_id", "inner").join(a, ["game_id", "team_a"], "left")
-         .join(b, ["game_id", "team_b"], "left"))
-    line_cols = ["line_starters_a", "line_bench_a", "line_starters_b", "line_bench_b"]
     comp_cols = ["points_starters_a", "points_bench_a", "points_starters_b", "points_bench_b"]
+    comp = comparisons.select("game_id", *comp_cols).distinct().join(game_teams(headers), "game_id")
+    j = comp.join(_team_lines(lines), "game_id", "left")
+    is_a, is_b = F.col("team") == F.col("team_a"), F.col("team") == F.col("team_b")
+    per_row = j.groupBy("game_id", *comp_cols).agg(
+        F.sum(F.when(is_a, F.col("st"))).alias("line_starters_a"),
+        F.sum(F.when(is_a, F.col("bn"))).alias("line_bench_a"),
+        F.sum(F.when(is_b, F.col("st"))).alias("line_starters_b"),
+        F.sum(F.when(is_b, F.col("bn"))).alias("line_bench_b"))
+    line_cols = ["line_starters_a", "line_bench_a", "line_starters_b", "line_bench_b"]
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in line_cols}
     all_known = F.lit(True)
     eq = F.lit(True)
     for cc, lc in zip(comp_cols, line_cols):
         all_known = all_known & F.col(cc).isNotNull()
         eq = eq & (F.col(cc) == filled[lc])
-    return j.select("game_id", *comp_cols, *[filled[c].alias(c) for c in line_cols],
-                    F.when(all_known, eq).alias("matches"))
+    return per_row.select("game_id", *comp_cols, *[filled[c].alias(c) for c in line_cols],
+                          F.when(all_known, eq).alias("matches"))

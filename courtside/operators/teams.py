@@ -10,29 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.rows import distinct_projection
 from courtside.functions.scalars import strip_blanks
 from courtside.operators.stored import game_teams
 from courtside.schemas import COMPARISON_FIELDS
 
 
-def _sides(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Two rows per header row: (team, coach, scored, conceded, quarters)."""
-    extra = extra or []
-    cols = ["game_id", "season_code", "phase", "date"] + extra
+SIDE_SOURCES = {
+    "team_id": ("team_id_a", "team_id_b"),
+    "coach": ("coach_a", "coach_b"),
+    "scored": ("score_a", "score_b"),
+    "conceded": ("score_b", "score_a"),
+    **{f"q{q}": (f"score_quarter_{q}_a", f"score_quarter_{q}_b") for q in range(1, 5)},
+}
 
-    def side(s: str, o: str) -> DataFrame:
-        return rows.select(
-            *cols,
-            strip_blanks(f"team_id_{s}").alias("team_id"),
-            strip_blanks(f"coach_{s}").alias("coach"),
-            F.col(f"score_{s}").alias("scored"), F.col(f"score_{o}").alias("conceded"),
-            *[F.col(f"score_quarter_{q}_{s}").alias(f"q{q}") for q in range(1, 5)])
 
-    return side("a", "b").unionByName(side("b", "a"))
+def _sides(headers: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Two rows per distinct header row, one per side, in one pass: ``keys``
+    copied, each of ``fields`` taken from the side's column (team codes and
+    coach names trimmed)."""
+    raw = sorted({c for f in fields for c in SIDE_SOURCES[f]})
+    rows = distinct_projection(headers, keys + raw)
+
+    def side(k: int):
+        cols = []
+        for f in fields:
+            c = F.col(SIDE_SOURCES[f][k])
+            cols.append((strip_blanks(c) if f in ("team_id", "coach") else c).alias(f))
+        return F.struct(*cols)
+
+    return rows.select(*keys, F.explode(F.array(side(0), side(1))).alias("s")).select(
+        *keys, *[F.col(f"s.{f}").alias(f) for f in fields])
 
 
 def team_standings(headers: DataFrame) -> DataFrame:
-    sides = _sides(headers.distinct())
+    sides = _sides(headers, ["season_code", "phase"], ["team_id", "scored", "conceded"])
     counted = sides.where(F.col("team_id").isNotNull() & F.col("scored").isNotNull()
                           & F.col("conceded").isNotNull())
     return counted.groupBy("season_code", "phase", "team_id").agg(
@@ -44,7 +56,8 @@ def team_standings(headers: DataFrame) -> DataFrame:
 
 
 def head_to_head(headers: DataFrame) -> DataFrame:
-    rows = (headers.distinct()
+    rows = (distinct_projection(headers, ["season_code", "team_id_a", "team_id_b", "score_a",
+                                          "score_b"])
             .select("season_code", strip_blanks("team_id_a").alias("a"),
                     strip_blanks("team_id_b").alias("b"), "score_a", "score_b")
             .where(F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("score_a").isNotNull()
@@ -69,19 +82,22 @@ COMPARISON_TOTALS = ["defensive_rebounds", "offensive_rebounds", "turnovers_star
 def team_comparison_totals(comparisons: DataFrame, headers: DataFrame) -> DataFrame:
     """Season totals per team of the comparison metrics, with each game's team
     codes taken from its (agreeing) header rows."""
-    comp = comparisons.distinct().join(game_teams(headers), "game_id", "inner")
+    cols = ["game_id", "season_code"] + [f"{m}_{s}" for m in COMPARISON_TOTALS for s in "ab"]
+    comp = distinct_projection(comparisons, cols).join(game_teams(headers), "game_id", "inner")
 
-    def side(s: str) -> DataFrame:
-        return comp.select("season_code", F.col(f"team_{s}").alias("team_id"),
-                           *[F.col(f"{m}_{s}").alias(m) for m in COMPARISON_TOTALS])
+    def side(s: str):
+        return F.struct(F.col(f"team_{s}").alias("team_id"),
+                        *[F.col(f"{m}_{s}").alias(m) for m in COMPARISON_TOTALS])
 
-    both = side("a").unionByName(side("b"))
+    both = comp.select("season_code", F.explode(F.array(side("a"), side("b"))).alias("x")).select(
+        "season_code", "x.*")
     return both.groupBy("season_code", "team_id").agg(
         F.count(F.lit(1)).alias("games"), *[F.sum(m).alias(m) for m in COMPARISON_TOTALS])
 
 
 def quarter_scoring(headers: DataFrame) -> DataFrame:
-    sides = _sides(headers.distinct()).where(F.col("team_id").isNotNull())
+    sides = (_sides(headers, ["season_code"], ["team_id", "q1", "q2", "q3", "q4"])
+             .where(F.col("team_id").isNotNull()))
     return sides.groupBy("season_code", "team_id").agg(
         F.count(F.lit(1)).alias("games"),
         *[F.avg(f"q{q}").alias(f"q{q}_average") for q in range(1, 5)])
@@ -97,7 +113,7 @@ def referee_workload(headers: DataFrame) -> DataFrame:
 
 
 def coach_records(headers: DataFrame) -> DataFrame:
-    sides = _sides(headers.distinct()).where(
+    sides = _sides(headers, ["season_code"], ["coach", "team_id", "scored", "conceded"]).where(
         F.col("coach").isNotNull() & F.col("scored").isNotNull() & F.col("conceded").isNotNull())
     return sides.groupBy("season_code", "coach").agg(
         F.count(F.lit(1)).alias("games"),
