@@ -257,7 +257,8 @@ class ResponseLog:
                 .select(*GAME_KEY, F.col("label").alias("phase_label"), "url"))
 
     def phase_label_map(self) -> DataFrame:
-        return (self._valid_kept_headers()
+        """Every valid accepted header, whether or not within the cut-off."""
+        return (self.detail.where(F.col("header_valid"))
                 .groupBy(F.col("raw_phase"))
                 .agg(F.first("label").alias("label"), F.count(F.lit(1)).alias("headers"))
                 .select("raw_phase", "label", F.upper("label").alias("stored_phase"),

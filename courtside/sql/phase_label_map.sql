@@ -1,4 +1,4 @@
--- Raw phase texts of valid kept headers with label, stored phase and bucket.
+-- Raw phase texts of valid accepted headers with label, stored phase and bucket.
 -- uses: response_log_all
 -- uses: response_log_base
 SELECT j->>'Phase' AS raw_phase, any_value(label) AS label, upper(any_value(label)) AS stored_phase,
@@ -10,4 +10,4 @@ SELECT j->>'Phase' AS raw_phase, any_value(label) AS label, upper(any_value(labe
             WHEN starts_with(label, 'Quarter') THEN 'QuarterFinals'
             WHEN starts_with(label, 'Semi') THEN 'SemiFinals'
             WHEN starts_with(label, 'Finals') THEN 'Finals' END) AS bucket, count(*) AS headers
-FROM detail WHERE hv AND kept GROUP BY 1
+FROM detail WHERE hv GROUP BY 1
