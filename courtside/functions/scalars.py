@@ -164,3 +164,15 @@ def elapsed_label(start: ColumnOrName, end: ColumnOrName) -> Column:
     micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
     minutes = F.bround(micros.cast("double") / F.lit(60_000_000.0), 1)
     return F.concat(minutes.cast("string"), F.lit(" minutes"))
+
+
+def run_stamp(ts: ColumnOrName) -> Column:
+    """Run identifier of a start time: local time as ``yyyyMMdd_HHmmss``."""
+    return F.date_format(_c(ts), "yyyyMMdd_HHmmss")
+
+
+def compact_date(raw_date: ColumnOrName) -> Column:
+    """``03/10/2025`` as ``20251003`` (the parts reversed and joined)."""
+    parts = F.split(_c(raw_date), "/", -1)
+    return F.when(F.size(parts) >= 3,
+                  F.concat(F.get(parts, 2), F.get(parts, 1), F.get(parts, 0)))

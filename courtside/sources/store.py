@@ -100,6 +100,27 @@ class TableStore:
         # most rows is still written by many tasks, one file per task.
         fresh.write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
+    def write_table(self, name: str, df: DataFrame | None, mode: str | None = None) -> None:
+        """Write ``df`` to table ``name``.  No DataFrame: nothing happens.  No
+        mode: create the table or add the rows it lacks.  ``append`` adds
+        every row, ``overwrite`` replaces the whole table."""
+        if df is None:
+            return
+        if mode is None:
+            self.append_distinct(name, df)
+            return
+        _, parts = LAYOUT[name]
+        (self._conform(name, df).write.mode(mode).partitionBy(*parts)
+         .parquet(self.path(name)))
+
+    def ensure_table(self, name: str) -> None:
+        """Create table ``name`` empty, with its declared schema, if absent."""
+        if self.exists(name):
+            return
+        schema, parts = LAYOUT[name]
+        (self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts)
+         .parquet(self.path(name)))
+
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``rows``."""
         _, parts = LAYOUT[name]

@@ -68,3 +68,10 @@ def test_elapsed_label(spark):
     start = F.lit(datetime.datetime(2025, 1, 1, 0, 0, 0)).cast("timestamp_ntz")
     end = F.lit(datetime.datetime(2025, 1, 1, 0, 12, 0)).cast("timestamp_ntz")
     assert one(spark, scalars.elapsed_label(start, end)) == "12.0 minutes"
+
+
+def test_run_stamp_and_compact_date(spark):
+    ts = F.lit(datetime.datetime(2025, 11, 20, 3, 0, 7)).cast("timestamp_ntz")
+    assert one(spark, scalars.run_stamp(ts)) == "20251120_030007"
+    assert one(spark, scalars.compact_date(F.lit("03/10/2025"))) == "20251003"
+    assert one(spark, scalars.compact_date(F.lit("2025-10-03"))) is None

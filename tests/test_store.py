@@ -107,3 +107,29 @@ def test_rebuild_empties_covered_seasons_without_rows(spark, scratch_dir):
     b = LogBuilder().game(1, h="")
     rebuild(ResponseLog(*b.frames(spark)), s)
     assert [r.season_code for r in s.read("box_score_lines").collect()] == ["E2023"]
+
+
+def test_upsert_keeps_target_only_keys_and_never_matches_null_keys(spark):
+    from courtside.operators.relational import upsert
+    target = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "k string, v long")
+    source = spark.createDataFrame([("B", 20), ("C", 30), (None, 40)], "k string, v long")
+    out = sorted(map(tuple, upsert(target, source, ["k"]).collect()), key=str)
+    assert out == sorted([("A", 1), ("B", 20), ("C", 30), (None, 3), (None, 40)], key=str)
+
+
+def test_write_table_modes_and_ensure_table(spark, scratch_dir):
+    s = store(spark, scratch_dir)
+    s.write_table("box_score_lines", None)
+    assert not s.exists("box_score_lines")
+    s.ensure_table("box_score_lines")
+    assert s.exists("box_score_lines") and s.read("box_score_lines").count() == 0
+    rows = []
+    line(rows, "E2024_001", points=10)
+    batch = spark.createDataFrame(rows, BOX_SCORE_LINES)
+    s.write_table("box_score_lines", batch)
+    s.write_table("box_score_lines", batch)
+    assert s.read("box_score_lines").count() == 1
+    s.write_table("box_score_lines", batch, mode="append")
+    assert s.read("box_score_lines").count() == 2
+    s.write_table("box_score_lines", batch, mode="overwrite")
+    assert s.read("box_score_lines").count() == 1
