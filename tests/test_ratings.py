@@ -97,3 +97,14 @@ def test_ratings_of_two_separate_groups_sum_to_zero_each(spark):
     assert abs(ratings["C"][0] + 15.0) < 1e-9 and ratings["D"][1] == "C"
     elo_rows = {r.team_id: r for r in team_elo_ratings(headers).collect()}
     assert elo_rows["A"].games == 2 and elo_rows["A"].rating > 1500.0
+
+
+def test_components_of_a_long_chain_need_many_rounds(spark):
+    # Made-up chain T00-T01-...-T11 in one season, plus a separate pair.
+    from courtside.operators.ratings import components
+    teams = [f"T{i:02d}" for i in range(12)]
+    edges = [("E2024", a, b) for a, b in zip(teams, teams[1:])] + [("E2024", "X1", "X2")]
+    both = edges + [(s, b, a) for s, a, b in edges]
+    df = spark.createDataFrame(both, "season_code string, team_id string, other string")
+    out = {r.team_id: r.component for r in components(df).collect()}
+    assert all(out[t] == "T00" for t in teams) and out["X2"] == "X1"
