@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from courtside.functions.rows import distinct_projection
 from courtside.functions.scalars import strip_blanks
 from courtside.operators.stored import game_teams
-from courtside.schemas import COMPARISON_FIELDS
 
 
 SIDE_SOURCES = {
@@ -120,7 +119,3 @@ def coach_records(headers: DataFrame) -> DataFrame:
         F.count(F.when(F.col("scored") > F.col("conceded"), 1)).alias("wins"),
         F.count(F.when(F.col("scored") < F.col("conceded"), 1)).alias("losses"),
         F.sort_array(F.collect_set("team_id")).alias("teams"))
-
-
-def comparison_metric_names() -> list[str]:
-    return [name for name, _ in COMPARISON_FIELDS]

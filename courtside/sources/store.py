@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.rows import null_safe_subtract
-from courtside.schemas import (BRONZE, FAILURE_LOG, PLAYER_SEASON_STATS, RESPONSES, RUNS,
-                               STORED_TABLES)
+from courtside.schemas import BRONZE, FAILURE_LOG, PLAYER_SEASON_STATS, RESPONSES, STORED_TABLES
 from courtside.sources.tables import read_table
 
 RUN_SUMMARY_PARTITIONS = ["competition", "season_code", "run_stamp"]
