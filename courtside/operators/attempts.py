@@ -26,16 +26,19 @@ def spoiled_row(status: str = "status_code"):
 
 
 def attempt_outcomes(log: DataFrame) -> DataFrame:
-    """One row per attempt: spoiled flag, distinct requests, 429 and
-    transport-error rows and the last arrival time."""
+    """One row per attempt: spoiled flag, requests, 429 and transport-error
+    rows and the last arrival time.
+
+    Copies are removed first on a narrow projection (no bodies), keyed by
+    attempt and response id, so the hot game's copies spread by attempt."""
     spoiled = spoiled_row()
-    return (log.groupBy(*ATTEMPT_KEY)
+    narrow = (log.select(*ATTEMPT_KEY, "response_id", "status_code", "fetched_at")
+              .dropDuplicates(ATTEMPT_KEY + ["response_id"]))
+    return (narrow.groupBy(*ATTEMPT_KEY)
             .agg(F.max(spoiled.cast("int")).alias("spoiled_flag"),
-                 F.count_distinct("response_id").alias("requests"),
-                 F.count_distinct(F.when(F.col("status_code") == 429, F.col("response_id")))
-                 .alias("throttled"),
-                 F.count_distinct(F.when(F.col("status_code").isNull(), F.col("response_id")))
-                 .alias("transport_errors"),
+                 F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("status_code") == 429, 1)).alias("throttled"),
+                 F.count(F.when(F.col("status_code").isNull(), 1)).alias("transport_errors"),
                  F.max("fetched_at").alias("last_fetched_at"))
             .withColumn("spoiled", F.col("spoiled_flag") == 1)
             .drop("spoiled_flag"))
