@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.llm.near_duplicates import near_duplicates
+from courtside.llm.quality_rules import POLICIES, apply_policy, policy_mask, rule_ledger
 from courtside.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measurements, failed rules and the verdict of the newest policy."""
+    ledger = rule_ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.col("failed").bitwiseAND(F.lit(policy_mask("base"))) != 0
+    return apply_policy(ledger, list(POLICIES)[-1]).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base.alias("base_failed"), "kept", "failed")
