@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm import quality_model, toxicity
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.quality_rules import POLICIES, apply_policy, policy_mask, rule_ledger
 from courtside.sources.tables import read_table
@@ -22,3 +23,30 @@ def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return apply_policy(ledger, list(POLICIES)[-1]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), "kept", "failed")
+
+
+def _labels(spark: SparkSession, folder: str, label: str, folds: int, held: int) -> DataFrame:
+    """Labelled ids outside the held-out fold."""
+    return (read_table(spark, folder, "labels").where(_fold(folds) != held)
+            .select("doc_id", F.col(label).alias("label")))
+
+
+def _fold(folds: int):
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned without the fold that is held out for tests."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(_labels(spark, folder, "toxic", 5, 0), docs)
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned without the fold that is held out for tests."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    vectors = quality_model.word_vectors(docs)
+    network = quality_model.train(_labels(spark, folder, "quality", 4, 2), docs, vectors)
+    return quality_model.score(docs, vectors, network).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
