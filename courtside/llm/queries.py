@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import quality_model, toxicity
+from courtside.llm.embedding_links import linked_embeddings
+from courtside.llm.language_model import backoff_scores
 from courtside.llm.near_duplicates import near_duplicates
+from courtside.llm.packing import packed_documents
+from courtside.llm.pieces import encoded
 from courtside.llm.quality_rules import POLICIES, apply_policy, policy_mask, rule_ledger
+from courtside.llm.secrets import secret_spans
 from courtside.sources.tables import read_table
 
 
@@ -39,7 +44,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned without the fold that is held out for tests."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.train(_labels(spark, folder, "toxic", 5, 0), docs)
-    return toxicity.score(docs, model).select(
+    return toxicity.score(docs, model, ["doc_id"]).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -50,3 +55,37 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     network = quality_model.train(_labels(spark, folder, "quality", 4, 2), docs, vectors)
     return quality_model.score(docs, vectors, network).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secret_spans(read_table(spark, folder, "documents"), ["doc_id"])
+    text = F.transform("spans", lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string")))
+    base = F.filter(text, lambda s: ~s.startswith("format:"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+                        F.array_join(text, ",").alias("spans"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document, and its place in sequences of 1024 tokens."""
+    return packed_documents(read_table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.98 within their label."""
+    return linked_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's stupid-backoff score against the whole corpus."""
+    return backoff_scores(read_table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, by chunk."""
+    return encoded(read_table(spark, folder, "documents"))

@@ -8,12 +8,14 @@ that is larger, by the longest text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 19
 
@@ -137,3 +139,24 @@ def distinct(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
     return row[new], value[new]
+
+
+def annotate(docs: DataFrame, keep: list[str], added: list[StructField],
+             make: Callable[[pa.Array], list[pa.Array]], text: str = "text") -> DataFrame:
+    """Columns ``keep`` of every row and the ``added`` ones that ``make`` returns for its texts.
+
+    An added column replaces one of its name.  ``make`` gets the texts of some
+    rows, about a slice of them at a time, nulls included.
+    """
+    names = {f.name for f in added}
+    keep = [c for c in keep if c not in names]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(0), 8 * SLICE_BYTES):
+                rows = batch.slice(texts.first, texts.last - texts.first)
+                yield pa.RecordBatch.from_arrays(rows.columns[1:] + make(rows.column(0)),
+                                                 names=[*keep, *(f.name for f in added)])
+
+    source = docs.select(docs[text].alias("_text"), *[docs[c] for c in keep])
+    return source.mapInArrow(read, StructType([docs.schema[c] for c in keep] + added))

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
-from courtside.llm.text import LETTERS, Texts, distinct, slices, words
+from courtside.llm.text import LETTERS, Texts, annotate, distinct, slices, words
 from courtside.session import ship_package
 
 BITS = 18
@@ -132,22 +133,17 @@ def train(examples: DataFrame, docs: DataFrame, sample: int = SAMPLE) -> Model:
     return fit([np.frombuffer(r.terms, np.int32) for r in got], np.array([r.label for r in got], float))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score) of every row; a null text scores like an empty one."""
+def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of every row and its score; a null text scores like an empty one."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known = model.weights != 0
-        for batch in batches:
-            for texts in slices(batch.column(1)):
-                n = texts.last - texts.first
-                margin, _ = _margins(model, *terms(texts, known), n)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, n), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))],
-                    names=["doc_id", "score"])
+    def scores(column: pa.Array) -> list[pa.Array]:
+        model, out = shared.value, []
+        for texts in slices(column):
+            margin, _ = _margins(model, *terms(texts, model.weights != 0), texts.last - texts.first)
+            out.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+        return [pa.array(np.concatenate(out))]
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, score double")
+    return annotate(docs, keep, [StructField("score", DoubleType())], scores)
