@@ -71,15 +71,16 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter(F.split(body, BLANKS), lambda w: w != "").alias("words"),
         F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     sized = lines.withColumn("bits", F.expr("cast(ceil(log2(size(words) + 2)) as int)"))
-    measured = sized.select(
-        *keep,
+    # Exploding one struct keeps a later filter from being pushed below the measurements,
+    # where it would repeat them for every use.
+    measured = sized.select(*keep, F.explode(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("body") - F.length(F.regexp_replace("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeat_words().alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.length("body") - F.length(F.regexp_replace("body", r"\p{Lu}+", ""))).cast("long").alias("n_upper"))
+        (F.length("body") - F.length(F.regexp_replace("body", r"\p{Lu}+", ""))).cast("long").alias("n_upper")))).alias("measured")).select(*keep, "measured.*")
     failed = " + ".join(f"if({rule}, {1 << k}, 0)" for k, rule in enumerate(RULES.values()))
     return measured.withColumn("failed", F.expr(failed))
 
