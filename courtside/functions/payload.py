@@ -9,7 +9,7 @@ without quotes, nested values as JSON text).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import ColumnOrName, _c, integer_text
@@ -19,8 +19,19 @@ OBJECT = "map<string,string>"
 
 def parse_body(body: ColumnOrName) -> Column:
     """VARIANT of a JSON body; SQL null when the body is null, empty or not
-    JSON.  The JSON literal ``null`` parses to a (non-SQL-null) variant."""
-    return F.try_parse_json(_c(body))
+    JSON.  The JSON literal ``null`` parses to a (non-SQL-null) variant.
+
+    The body is read as the one element of an array, since the parser would
+    ignore text after a value.  Of a repeated key the last value counts, which
+    is a setting of the session."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]")))
+    return F.when(variant_as(alone, "$[1]", "variant").isNull(), variant_as(alone, "$[0]", "variant"))
+
+
+def is_object(variant: ColumnOrName) -> Column:
+    """Whether a parsed body is a JSON object; false for null."""
+    return F.coalesce(F.schema_of_variant(_c(variant)).startswith("OBJECT"), F.lit(False))
 
 
 def variant_as(variant: ColumnOrName, path: str, type_name: str) -> Column:

@@ -31,7 +31,7 @@ def distinct_projection(df: DataFrame, columns: list[str]) -> DataFrame:
     if set(columns) >= set(df.columns):
         return df.distinct().select(*columns)
     keyed = df.select(*columns, *row_fingerprint(df.columns))
-    return keyed.dropDuplicates(list(_FP)).drop(*_FP)
+    return keyed.distinct().drop(*_FP)
 
 
 def null_safe_subtract(new: DataFrame, existing: DataFrame) -> DataFrame:

@@ -8,34 +8,10 @@ from pyspark.sql import functions as F
 from courtside.functions.rows import distinct_projection, row_fingerprint
 from courtside.functions.scalars import REGULAR_SEASON
 
-# HyperLogLog++ relative standard deviation; groups whose estimate is below
-# EXACT_BELOW are counted exactly, so small counts are never approximate.
-HLL_RSD = 0.01
-EXACT_BELOW = 1000
-
-
 def approx_distinct_players(lines: DataFrame) -> DataFrame:
-    """Distinct players and games per season and phase.
-
-    Large groups use HyperLogLog++ sketches (about 1% error); groups whose
-    sketch says they are small are recounted exactly, which only touches the
-    distinct keys of those small groups.
-    """
-    keys = ["season_code", "phase"]
-    est = lines.groupBy(*keys).agg(
-        F.approx_count_distinct("player_id", HLL_RSD).alias("players_est"),
-        F.approx_count_distinct("game_id", HLL_RSD).alias("games_est"))
-    small = est.where((F.col("players_est") < EXACT_BELOW) | (F.col("games_est") < EXACT_BELOW))
-    in_small = lines.join(small.select(*keys), keys, "left_semi")
-    exact_players = (in_small.select(*keys, "player_id").distinct().groupBy(*keys)
-                     .agg(F.count(F.lit(1)).alias("players_exact")))
-    exact_games = (in_small.select(*keys, "game_id").distinct().groupBy(*keys)
-                   .agg(F.count(F.lit(1)).alias("games_exact")))
-    j = est.join(exact_players, keys, "left").join(exact_games, keys, "left")
-    pick = lambda est_c, exact_c: F.when(F.col(est_c) < EXACT_BELOW, F.col(exact_c)).otherwise(
-        F.col(est_c))
-    return j.select(*keys, pick("players_est", "players_exact").cast("long").alias("players"),
-                    pick("games_est", "games_exact").cast("long").alias("games"))
+    """Distinct players and games per season and phase, counted exactly."""
+    return lines.groupBy("season_code", "phase").agg(
+        F.count_distinct("player_id").alias("players"), F.count_distinct("game_id").alias("games"))
 
 
 QUANTILES = [0.5, 0.9, 0.99]

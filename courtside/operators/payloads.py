@@ -114,7 +114,11 @@ def with_box_analysis(df: DataFrame, v: str = "v", is_object: str = "is_object",
     staged = df.withColumn("_bx_on", is_box & vc.isNotNull())
     on = F.col("_bx_on")
     staged = staged.withColumn("_bx_q", F.when(on, variant_as(vc, "$.ByQuarter", PLAYERS))) \
-                   .withColumn("_bx_s", F.when(on, variant_as(vc, "$.Stats", "array<variant>")))
+                   .withColumn("_bx_s", F.when(
+                       on, F.coalesce(variant_as(vc, "$.Stats", "array<variant>"), F.when(
+                           # An empty object lists no teams, as an empty array does.
+                           F.schema_of_variant(variant_as(vc, "$.Stats", "variant")) == "OBJECT<>",
+                           F.array().cast("array<variant>")))))
     staged = staged.withColumn("_bx_b", F.transform("_bx_s", lambda b: F.struct(
         variant_as(b, "$", OBJECT).alias("m"),
         variant_as(b, "$.PlayersStats", PLAYERS).alias("ps"))))

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.payload import as_object, field, parse_body
+from courtside.functions.payload import as_object, field, is_object, parse_body
 from courtside.functions.running import totals_before
 from courtside.functions.scalars import (BUCKET_COUNTERS, elapsed_label, game_id,
                                          phase_bucket)
@@ -102,9 +102,7 @@ class ResponseLog:
         api = F.col("api")
         parsed = rows.withColumn("v", parse_body("body"))
         v = F.col("v")
-        # A valid JSON text starting with "{" is an object.
-        parsed = parsed.withColumn(
-            "is_object", v.isNotNull() & F.ltrim(F.col("body")).startswith("{"))
+        parsed = parsed.withColumn("is_object", is_object(v))
         parsed = parsed.withColumn("obj", F.when(api.isin("Header", "Comparison"), as_object(v)))
         parsed = with_box_analysis(parsed, is_box=api == "Boxscore")
         obj = F.col("obj")

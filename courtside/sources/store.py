@@ -191,6 +191,11 @@ class TableStore:
 
     # ----------------------------------------------------------- import
     def import_tables(self, folder: str, names: list[str]) -> None:
-        """Bring tables of a Parquet folder into the store as sets."""
+        """Bring tables of a Parquet folder into the store as sets.
+
+        A table that the store holds already stays as it is: jobs may have
+        changed it since it was imported."""
         for name in names:
+            if self.exists(name):
+                continue
             self.append_distinct(name, read_table(self.spark, folder, name))
