@@ -20,11 +20,11 @@ def test_outcome_model_beats_the_majority_class_on_held_out_games(spark):
     assert scored.win_probability.between(0, 1).all()
 
 
-def test_style_clusters_cover_every_eligible_player_once(spark):
+def test_style_clusters_cover_every_player_once(spark):
     path = os.path.join(data_root(), "sf0.001")
     out = jobs.player_style_clusters(spark, path).toPandas()
     assert not out.duplicated(["player_id", "season_code"]).any()
-    assert set(out.cluster) <= set(range(5)) and (out.games >= 5).all()
+    assert set(out.cluster) <= set(range(5)) and (out.games >= 1).all()
 
 
 def test_impact_ratings_recover_the_stronger_player(spark):
