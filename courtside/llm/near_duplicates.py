@@ -11,8 +11,8 @@ agree in a slot with the probability of the sets' similarity.
 3. Every bucket compares a few of its members, the leaders, with all others.
    That joins groups of copies at a cost that grows with their size, not its
    square.  Where a bucket still holds several groups, as documents that share
-   a passage do, blocks of its members compare signatures across groups, and
-   only pairs whose signatures agree enough go on.
+   a passage do, blocks of its members compare signatures across groups; pairs
+   whose signatures agree enough go on, in the task that found them.
 4. Every pair is confirmed on its full shingle sets; confirmed links give groups.
 """
 
@@ -97,36 +97,51 @@ def _marks(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
+def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in one array, and where every text's begin and end."""
+    counts, found = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+    for texts in slices(column):
+        row, items = shingles(words(texts), texts.last - texts.first, width)
+        counts.append(np.bincount(row, minlength=texts.last - texts.first))
+        found.append(items)
+    return np.cumsum(np.concatenate(counts)), np.concatenate(found)
+
+
+def similar(ends: np.ndarray, items: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets of each pair share at least ``percent`` of their shingles."""
+    out = [np.zeros(0, bool)]
+    for at in range(0, len(a), 1024):
+        pair = np.concatenate([a[at:at + 1024], b[at:at + 1024]])
+        size = ends[pair + 1] - ends[pair]
+        place = np.arange(size.sum()) + np.repeat(ends[pair] - np.cumsum(size) + size, size)
+        n = len(pair) // 2
+        either = np.bincount(distinct(np.repeat(np.arange(2 * n) % n, size), items[place])[0], minlength=n)
+        out.append(100 * (size[:n] + size[n:] - either) >= percent * either)
+    return np.concatenate(out)
+
+
 def checker(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A mapInArrow function over pairs (hi, lo, texts, marks): keeps those similar enough."""
     least = least_agreement(percent)
 
-    def sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for texts in slices(column):
-            row, items = shingles(words(texts), texts.last - texts.first, width)
-            parts.append((row + texts.first, items))
-        return tuple(np.concatenate(x) for x in zip(*parts))
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, len(whole), 512):
                 batch = whole.slice(first, 512)
                 agree = (_marks(batch.column(4)) == _marks(batch.column(5))).sum(axis=1) >= least
                 batch = batch.filter(pa.array(agree))
-                (row_a, a), (row_b, b) = sets(batch.column(2)), sets(batch.column(3))
-                sizes = np.bincount(np.concatenate([row_a, row_b]), minlength=len(batch))
-                either = np.bincount(distinct(np.concatenate([row_a, row_b]),
-                                              np.concatenate([a, b]))[0], minlength=len(batch))
-                yield batch.select([0, 1]).filter(pa.array(100 * (sizes - either) >= percent * either))
+                pair = np.arange(len(batch))
+                ends, items = shingle_sets(pa.concat_arrays([batch.column(2), batch.column(3)]), width)
+                yield batch.select([0, 1]).filter(pa.array(similar(ends, items, pair, pair + len(batch), percent)))
     return check
 
 
-def block_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """An applyInArrow function: pairs of different parts whose signatures agree enough.
+def block_links(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """An applyInArrow function: pairs (hi, lo) of different parts that are similar enough.
 
-    Rows (bucket, i, j, own, doc, part, marks) are the members of blocks i and j
-    of a bucket; own is the row's block."""
+    Rows (bucket, i, j, own, doc, part, marks, buckets, body) are the members of
+    blocks i and j of a bucket; own is the row's block.  A pair that shares several
+    buckets is confirmed in the first of them only."""
     least = least_agreement(percent)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -145,10 +160,19 @@ def block_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
             (marks[a[k:k + 65536]] == marks[b[k:k + 65536]]).sum(axis=1) >= least
             for k in range(0, len(a), 65536))])
         a, b = a[near], b[near]
+        buckets = group.column(7).combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        first = np.concatenate([np.zeros(0, np.int64), *(
+            np.argmax(buckets[a[k:k + 65536]] == buckets[b[k:k + 65536]], axis=1)
+            for k in range(0, len(a), 65536))])
+        here = buckets[a, first] == group.column(0)[0].as_py()
+        a, b = a[here], b[here]
         if i[0] == j[0]:
             a, b = a[a < b], b[a < b]
+        used, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        ends, items = shingle_sets(group.column(8).take(used).combine_chunks(), width)
+        good = similar(ends, items, place[:len(a)], place[len(a):], percent)
         doc = group.column(4)
-        return pa.table({"a": doc.take(a), "b": doc.take(b)})
+        return pa.table({"hi": doc.take(a[good]), "lo": doc.take(b[good])})
     return compare
 
 
@@ -182,21 +206,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     open_rows = placed.join(met.select("bucket"), "bucket", "left_semi").distinct().checkpoint()
     path = scratch_path(spark, "contested")
     (docs.join(open_rows.select("doc").distinct(), "doc", "left_semi")
-     .join(signed.select("doc", "marks"), "doc").dropDuplicates(["doc"]).write.parquet(path))
+     .join(signed.select("doc", "marks", "buckets"), "doc").dropDuplicates(["doc"]).write.parquet(path))
     bodies = spark.read.parquet(path)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-        for end in ("hi", "lo"):
-            pairs = pairs.join(bodies.select(F.col("doc").alias(end), F.col("body").alias(f"{end}_body"),
-                                             F.col("marks").alias(f"{end}_marks")), end)
-        return (pairs.select("hi", "lo", "hi_body", "lo_body", "hi_marks", "lo_marks")
-                .mapInArrow(checker(width, percent), f"hi {kind}, lo {kind}").checkpoint())
-
     slot = F.pmod(F.xxhash64("doc"), F.lit(LEADERS))
     leaders = open_rows.groupBy("bucket", slot.alias("slot")).agg(F.min("doc").alias("leader")).drop("slot")
-    links = confirmed(open_rows.join(leaders, "bucket").where("doc != leader")
-                      .select(F.col("doc").alias("a"), F.col("leader").alias("b")))
+    pairs = (open_rows.join(leaders, "bucket").where("doc != leader")
+             .select(F.greatest("doc", "leader").alias("hi"), F.least("doc", "leader").alias("lo")).distinct())
+    for end in ("hi", "lo"):
+        pairs = pairs.join(bodies.select(F.col("doc").alias(end), F.col("body").alias(f"{end}_body"),
+                                         F.col("marks").alias(f"{end}_marks")), end)
+    links = (pairs.select("hi", "lo", "hi_body", "lo_body", "hi_marks", "lo_marks")
+             .mapInArrow(checker(width, percent), f"hi {kind}, lo {kind}").checkpoint())
     parts = connected_components(links, "hi", "lo")
 
     rest = (open_rows.join(leaders.withColumnRenamed("leader", "doc"), ["bucket", "doc"], "left_anti")
@@ -206,12 +227,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                                         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
              .where("a < b").select("bucket", "blocks"))
     own = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("blocks")).cast("int")
-    blocks = (rest.join(apart, "bucket").join(bodies.select("doc", "marks"), "doc")
+    blocks = (rest.join(apart, "bucket").join(bodies, "doc")
               .withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
               .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      "own", "doc", "part", "marks"))
-    links = links.union(confirmed(blocks.groupBy("bucket", "i", "j")
-                                  .applyInArrow(block_pairs(percent), f"a {kind}, b {kind}")))
+                      "own", "doc", "part", "marks", "buckets", "body"))
+    links = links.union(blocks.groupBy("bucket", "i", "j")
+                        .applyInArrow(block_links(width, percent), f"hi {kind}, lo {kind}").checkpoint())
     parts = connected_components(links, "hi", "lo").withColumnRenamed("node", "lead")
     grouped = (classes.join(parts, "lead", "left")
                .select(*same, F.coalesce("component", "lead").alias("group")))
