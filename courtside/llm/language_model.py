@@ -16,30 +16,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.text import mix, slices, words
+from courtside.llm.text import SLICE_BYTES, Texts, mix, slices, words
 from courtside.session import scratch_path, ship_package
 
 BACKOFF = 0.4
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct word pairs with their counts; the first word follows 0."""
+def _pairs(texts: Texts, whole: bool) -> tuple[np.ndarray, ...]:
+    """Distinct word pairs as (row, pair, before, word, count); the first word follows 0.
+
+    They are distinct within each text, or within the ``whole`` slice."""
+    found = words(texts)
+    before = np.zeros(len(found.row), np.uint64)
+    same = np.flatnonzero(found.row[1:] == found.row[:-1]) + 1
+    before[same] = found.hashes[same - 1]
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + found.hashes)
+    order = np.argsort(pair) if whole else np.lexsort((pair, found.row))
+    new = np.ones(len(order), bool)
+    new[1:] = np.diff(pair[order]) != 0
+    if not whole:
+        new[1:] |= np.diff(found.row[order]) != 0
+    new = np.flatnonzero(new)
+    first = order[new]
+    return (found.row[first], *(x[first].view(np.int64) for x in (pair, before, found.hashes)),
+            np.diff(np.r_[new, len(order)]))
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word pairs and their counts, summed over a slice of texts at a time."""
+    for batch in batches:
+        for texts in slices(batch.column(0), 16 * SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _pairs(texts, True)[1:]],
+                                             names=["pair", "before", "word", "n_pair"])
+
+
+def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct word pairs and their counts in it."""
     for batch in batches:
         for texts in slices(batch.column(1)):
-            found = words(texts)
-            before = np.zeros(len(found.row), np.uint64)
-            same = np.flatnonzero(found.row[1:] == found.row[:-1]) + 1
-            before[same] = found.hashes[same - 1]
-            pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + found.hashes)
-            order = np.lexsort((pair, found.row))
-            new = np.flatnonzero(np.r_[True, (np.diff(found.row[order]) != 0) | (np.diff(pair[order]) != 0)]
-                                 [:len(order)])
-            first = order[new]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(found.row[first] + texts.first)),
-                *(pa.array(x[first].view(np.int64)) for x in (pair, before, found.hashes)),
-                pa.array(np.diff(np.r_[new, len(order)]).astype(np.int32))],
-                names=["doc_id", "pair", "before", "word", "own"])
+            row, pair, _, _, own = _pairs(texts, False)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row + texts.first)), pa.array(pair), pa.array(own.astype(np.int32))],
+                names=["doc_id", "pair", "own"])
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -51,21 +69,22 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     path = scratch_path(spark, "pairs")
-    (docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-     .mapInArrow(_pairs, f"doc_id {kind}, pair long, before long, word long, own int").write.parquet(path))
-    grams = spark.read.parquet(path)
-    total = grams.agg(F.sum("own")).first()[0] or 0
-    pairs = grams.groupBy("pair").agg(F.sum("own").alias("n_pair"))
-    single = grams.groupBy("word").agg(F.sum("own").alias("n_word"))
-    # The pair decides which word's count is needed: the first if it is known, else the second.
-    known = F.col("n_pair") > F.col("own")
-    looked = grams.join(pairs, "pair").select(
-        "doc_id", "own", F.when(known, F.col("before")).otherwise(F.col("word")).alias("word"),
-        F.when(known, F.log(F.col("n_pair") - F.col("own"))).otherwise(F.lit(float(np.log(BACKOFF / max(total, 1)))))
-        .alias("value"), known.alias("known"))
-    count = F.coalesce("n_word", F.lit(total)).cast("double")
-    return (looked.join(single, "word", "left")
-            .withColumn("log", F.col("value") + F.when(F.col("known"), -F.log(count)).otherwise(F.log(count)))
-            .groupBy("doc_id").agg(F.sum("own").alias("n_words"), F.sum(F.col("own") * F.col("log")).alias("log_score"))
+    (docs.select("text").mapInArrow(_count, "pair long, before long, word long, n_pair long")
+     .groupBy("pair").agg(F.min("before").alias("before"), F.min("word").alias("word"), F.sum("n_pair").alias("n_pair"))
+     .write.parquet(path))
+    pairs = spark.read.parquet(path)
+    total = pairs.agg(F.sum("n_pair")).first()[0] or 0
+    single = pairs.groupBy("word").agg(F.sum("n_pair").alias("n_word"))
+    # Both logarithms that a pair can need stand beside it, so the documents' pairs,
+    # by far the most rows, are joined once.  The first word of a text follows any word.
+    valued = (pairs.join(single, "word")
+              .join(single.select(F.col("word").alias("before"), F.col("n_word").alias("n_before")), "before", "left")
+              .select("pair", "n_pair", F.log(F.coalesce("n_before", F.lit(total)).cast("double")).alias("log_before"),
+                      (F.log(F.col("n_word").cast("double")) + float(np.log(BACKOFF / max(total, 1)))).alias("log_word")))
+    log = F.when(F.col("n_pair") > F.col("own"), F.log((F.col("n_pair") - F.col("own")).cast("double"))
+                 - F.col("log_before")).otherwise(F.col("log_word"))
+    return (docs.mapInArrow(_own, f"doc_id {kind}, pair long, own int").join(valued, "pair")
+            .groupBy("doc_id").agg(F.sum("own").alias("n_words"), F.sum(F.col("own") * log).alias("log_score"))
             .withColumn("perplexity", F.exp(-F.col("log_score") / F.col("n_words"))))
