@@ -49,6 +49,8 @@ class Vocabulary:
         self.pieces = {got.id_to_piece(i): (i, -math.log(10 - got.get_score(i)) if ranked else got.get_score(i))
                        for i in plain}
         self.longest = max(map(len, self.pieces))
+        # Every beginning of a piece, so that a search ends where no piece goes on.
+        self.begun = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.raw = min(s for _, s in self.pieces.values()) - 10
         self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
         self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
@@ -57,15 +59,18 @@ class Vocabulary:
     def walk(self, text: str, start: int, stop: int) -> dict[int, tuple[float, int, list[int]]]:
         """Best (score, place before, ids) at each place from ``start`` to ``stop`` or, by one
         piece, beyond."""
-        best = {start: (0.0, start, [])}
+        best, begun, end = {start: (0.0, start, [])}, self.begun, len(text) + 1
         for i in range(start, stop):
             if i not in best:
                 continue
             score = best[i][0]
-            for j in range(i + 1, min(i + self.longest, len(text)) + 1):
-                piece = self.pieces.get(text[i:j])
-                if piece and (j not in best or score + piece[1] > best[j][0]):
-                    best[j] = (score + piece[1], i, [piece[0]])
+            for j in range(i + 1, end):
+                piece = begun.get(text[i:j], False)
+                if piece:
+                    if j not in best or score + piece[1] > best[j][0]:
+                        best[j] = (score + piece[1], i, [piece[0]])
+                elif piece is False:
+                    break
             if i + 1 not in best or score + self.raw > best[i + 1][0]:
                 raw = (SPACE if text[i] == LITERAL else " " if text[i] == SPACE else text[i]).encode()
                 best[i + 1] = (score + self.raw, i, [self.bytes[b] for b in raw])
