@@ -115,6 +115,5 @@ def accepted_rows(log: DataFrame, games: DataFrame) -> DataFrame:
 
 def clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Cluster rows by ``keys`` (a prefix of the game key) and keep each
-    response once; the per-game and per-season steps downstream reuse this
-    one exchange."""
+    response once; the per-game steps downstream reuse this one exchange."""
     return rows.repartition(*keys).dropDuplicates(ATTEMPT_KEY + ["response_id"])

@@ -8,9 +8,9 @@ call :meth:`persist_detail` before using several views in one job so bodies
 are decoded once.
 
 Shuffles: attempt and game aggregates are keyed by attempt/game and
-pre-aggregate; the accepted rows are then clustered once by run and season,
-which serves both the per-game window (header context, failure counts) and
-the per-season running window (cut-off) without another exchange.
+pre-aggregate; the accepted rows are then clustered once by game, which also
+serves the per-game window (header context, failure counts).  The cut-off is a
+prefix sum over one small row per game, so no task needs a whole run's bodies.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.payload import as_object, field, is_object, parse_body
@@ -37,22 +37,15 @@ FINAL_FOUR_GAMES = 4
 FAILURE_REASONS = ["not_json", "bad_header", "no_context", "bad_comparison", "bad_boxscore"]
 
 
-def _col(name: str) -> Column:
-    return F.col(name)
-
-
 class ResponseLog:
     """The response log of one or more ingest runs and their parameters.
 
     ``seasons`` restricts the log to those season codes and ``start_code``
-    ignores games below an explicit first game code.  ``bucketed_cutoff``
-    computes the running cut-off as a bucketed prefix sum, for runs too long
-    for one task.
+    ignores games below an explicit first game code.
     """
 
     def __init__(self, responses: DataFrame, runs: DataFrame,
-                 seasons: list[str] | None = None, start_code: int | None = None,
-                 bucketed_cutoff: bool = False):
+                 seasons: list[str] | None = None, start_code: int | None = None):
         log = responses.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields])
         run_cols = runs.select(*[F.col(f.name).cast(f.dataType) for f in RUNS.fields])
         if seasons:
@@ -64,10 +57,7 @@ class ResponseLog:
         # Copies of a run row are identical; keep one per run and season.
         self.runs = run_cols.dropDuplicates(RUN_KEY)
         self._detail_cache: DataFrame | None = None
-        # The running cut-off works on one compact row per game.  A plain
-        # window per run and season suits runs of ordinary length; the
-        # bucketed prefix sum spreads a single enormous run over many tasks.
-        self.bucketed_cutoff = bucketed_cutoff
+        self._decoded_cache: DataFrame | None = None
 
     # ---------------------------------------------------------- attempts
     @cached_property
@@ -89,16 +79,14 @@ class ResponseLog:
     @cached_property
     def decoded(self) -> DataFrame:
         """Rows of accepted attempts with their body decoded once, each
-        response once, clustered by run and season (by game when the cut-off
-        is bucketed).
+        response once, clustered by game.
 
         Only Header and Comparison bodies are read as string maps; a box
         score is read through its VARIANT in staged projections.
         """
         # One shuffle of body-carrying rows (accepted attempts only), then
         # every body is decoded in parallel after it.
-        rows = att.clustered(att.accepted_rows(self.log, self.games),
-                             GAME_KEY if self.bucketed_cutoff else RUN_KEY)
+        rows = att.clustered(att.accepted_rows(self.log, self.games), GAME_KEY)
         api = F.col("api")
         parsed = rows.withColumn("v", parse_body("body"))
         v = F.col("v")
@@ -130,11 +118,9 @@ class ResponseLog:
         api = F.col("api")
         is_header = api == "Header"
         w_game = Window.partitionBy(*GAME_KEY)
-        d = self.decoded
-        if self.bucketed_cutoff:
-            # Two branches read the decoded rows; keep them to decode once.
-            d = d.persist(StorageLevel.MEMORY_AND_DISK)
-        d = d.select(
+        # Two branches read the decoded rows; keep them to decode once.
+        self._decoded_cache = self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        d = self._decoded_cache.select(
             "*",
             (F.max(F.col("header_valid").cast("int")).over(w_game) == 1).alias("header_ok"),
             F.max("header_round").over(w_game).alias("ctx_round"),
@@ -154,29 +140,12 @@ class ResponseLog:
         failed = F.col("reason").isNotNull().cast("long")
         d = d.select("*", F.sum(final_four).over(w_game).alias("final_four_game"),
                      F.sum(failed).over(w_game).alias("failures_game"))
-        if self.bucketed_cutoff:
-            # One compact row per game; a prefix sum over buckets of games
-            # spreads even a single enormous run over many tasks.
-            per_game = d.where("game_first_row").select(*GAME_KEY, "final_four_game",
-                                                        "failures_game")
-            cut = totals_before(per_game, RUN_KEY, "game_code",
-                                ["final_four_game", "failures_game"])
-            d = d.join(cut.select(*GAME_KEY, F.col("final_four_game_before")
-                                  .alias("final_four_before"),
-                                  F.col("failures_game_before").alias("failures_before")),
-                       GAME_KEY)
-        else:
-            # Rows are clustered by run and season: a running window over the
-            # same partitioning, strictly earlier game codes only.
-            earlier = (Window.partitionBy(*RUN_KEY).orderBy("game_code")
-                       .rangeBetween(Window.unboundedPreceding, -1))
-            d = d.select("*",
-                         F.coalesce(F.sum(F.when(F.col("game_first_row"),
-                                                 F.col("final_four_game"))).over(earlier),
-                                    F.lit(0)).alias("final_four_before"),
-                         F.coalesce(F.sum(F.when(F.col("game_first_row"),
-                                                 F.col("failures_game"))).over(earlier),
-                                    F.lit(0)).alias("failures_before"))
+        # One compact row per game; a prefix sum over buckets of games
+        # spreads even a single enormous run over many tasks.
+        per_game = d.where("game_first_row").select(*GAME_KEY, "final_four_game", "failures_game")
+        cut = totals_before(per_game, RUN_KEY, "game_code", ["final_four_game", "failures_game"])
+        d = d.join(cut.select(*GAME_KEY, F.col("final_four_game_before").alias("final_four_before"),
+                              F.col("failures_game_before").alias("failures_before")), GAME_KEY)
         limits = self.runs.select(*RUN_KEY, "failed_extractions_limit")
         pending = att.first_pending(self.games)
         d = d.join(limits, RUN_KEY, "left").join(pending, RUN_KEY, "left")
@@ -199,8 +168,9 @@ class ResponseLog:
         return self
 
     def unpersist(self) -> None:
-        if self._detail_cache is not None:
-            self._detail_cache.unpersist()
+        for cached in (self._detail_cache, self._decoded_cache):
+            if cached is not None:
+                cached.unpersist()
 
     # ----------------------------------------------------------- cut-off
     def season_cutoff(self) -> DataFrame:

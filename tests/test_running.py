@@ -1,11 +1,11 @@
-"""Running totals and the two cut-off strategies."""
+"""Running totals and the season cut-off that is built on them."""
 
 from __future__ import annotations
 
 import os
 import random
 
-from courtside import jobs
+from courtside.functions import running
 from courtside.functions.running import totals_before
 from courtside.plans.response_log import ResponseLog
 from courtside.sources.tables import read_table
@@ -24,16 +24,17 @@ def test_bucketed_prefix_sums_match_a_direct_sum(spark):
         assert got[(grp, code)] == expected
 
 
-def test_bucketed_cutoff_gives_the_same_views(spark, monkeypatch):
-    import courtside.functions.running as running
+def test_cutoff_equals_a_plain_running_total(spark, monkeypatch):
     monkeypatch.setattr(running, "BUCKET_WIDTH", 8)
     folder = os.path.join(data_root(), "odd")
-    responses = read_table(spark, folder, "api_responses")
-    runs = read_table(spark, folder, "ingest_runs")
-    plain = ResponseLog(responses, runs)
-    bucketed = ResponseLog(responses, runs, bucketed_cutoff=True)
-    for view in ("season_cutoff", "failure_log", "phase_counts", "box_score_lines"):
-        a = sorted(map(tuple, getattr(plain, view)().collect()), key=str)
-        b = sorted(map(tuple, getattr(bucketed, view)().collect()), key=str)
-        assert a == b, view
-    assert jobs.season_cutoff(spark, folder).count() == bucketed.season_cutoff().count()
+    log = ResponseLog(read_table(spark, folder, "api_responses"), read_table(spark, folder, "ingest_runs"))
+    rows = log.detail.where("game_first_row").select(
+        "run_stamp", "season_code", "game_code", "final_four_game", "failures_game",
+        "final_four_before", "failures_before", "failure_limit", "kept").collect()
+    log.unpersist()
+    assert len(rows) == len({r[:3] for r in rows}) > 0
+    for r in rows:
+        earlier = [x for x in rows if x[:2] == r[:2] and x.game_code < r.game_code]
+        final_four, failures = sum(x[3] for x in earlier), sum(x[4] for x in earlier)
+        assert (r.final_four_before, r.failures_before) == (final_four, failures)
+        assert r.kept == (final_four < 4 and failures <= r.failure_limit)
