@@ -41,11 +41,14 @@ class ResponseLog:
     """The response log of one or more ingest runs and their parameters.
 
     ``seasons`` restricts the log to those season codes and ``start_code``
-    ignores games below an explicit first game code.
+    ignores games below an explicit first game code.  ``keep_decoded`` holds
+    decoded rows until :meth:`unpersist`, so that bodies are decoded once; a
+    stream, which makes a new log for every micro-batch, turns it off.
     """
 
     def __init__(self, responses: DataFrame, runs: DataFrame,
-                 seasons: list[str] | None = None, start_code: int | None = None):
+                 seasons: list[str] | None = None, start_code: int | None = None,
+                 keep_decoded: bool = True):
         log = responses.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields])
         run_cols = runs.select(*[F.col(f.name).cast(f.dataType) for f in RUNS.fields])
         if seasons:
@@ -58,6 +61,7 @@ class ResponseLog:
         self.runs = run_cols.dropDuplicates(RUN_KEY)
         self._detail_cache: DataFrame | None = None
         self._decoded_cache: DataFrame | None = None
+        self.keep_decoded = keep_decoded
 
     # ---------------------------------------------------------- attempts
     @cached_property
@@ -118,9 +122,11 @@ class ResponseLog:
         api = F.col("api")
         is_header = api == "Header"
         w_game = Window.partitionBy(*GAME_KEY)
-        # Two branches read the decoded rows; keep them to decode once.
-        self._decoded_cache = self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        d = self._decoded_cache.select(
+        d = self.decoded
+        if self.keep_decoded:
+            # Two branches read the decoded rows.
+            d = self._decoded_cache = d.persist(StorageLevel.MEMORY_AND_DISK)
+        d = d.select(
             "*",
             (F.max(F.col("header_valid").cast("int")).over(w_game) == 1).alias("header_ok"),
             F.max("header_round").over(w_game).alias("ctx_round"),
