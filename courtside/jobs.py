@@ -153,6 +153,18 @@ def orphan_games(spark: SparkSession, folder: str) -> DataFrame:
                                _lines(spark, folder))
 
 
+def repair_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that fetch the games which resuming would leave incomplete."""
+    return stored.repair_requests(spark, read_table(spark, folder, "api_responses"), _headers(spark, folder),
+                                  _comparisons(spark, folder), _lines(spark, folder))
+
+
+def stored_vs_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the stored tables agree with what the response log flattens to."""
+    from courtside.plans.ingest import FLAT_TABLES, stored_vs_log as compare
+    return compare(response_log(spark, folder), {name: read_table(spark, folder, name) for name in FLAT_TABLES})
+
+
 def season_code_check(spark: SparkSession, folder: str) -> DataFrame:
     """Stored games whose date lies outside their season."""
     return stored.season_code_check(_headers(spark, folder))
@@ -258,6 +270,16 @@ def coach_records(spark: SparkSession, folder: str) -> DataFrame:
     return teams.coach_records(_headers(spark, folder))
 
 
+def pregame_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of both sides before each stored game."""
+    return teams.pregame_features(_headers(spark, folder))
+
+
+def team_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's offence and defence per 100 possessions, per season."""
+    return teams.team_efficiency(_lines(spark, folder))
+
+
 # --------------------------------------------------------------- approx
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,6 +330,16 @@ def ingest_run(spark: SparkSession, folder: str, store_root: str | None = None)
     return store.read("box_score_lines")
 
 
+def scheduled_ingest(spark: SparkSession, folder: str, store_root: str | None = None,
+                     seasons: list[str] | None = None, start_code: int | None = None) -> DataFrame:
+    """Ingest the games after the latest stored one; returns the stored headers."""
+    from courtside.plans.ingest import run_ingest
+    store = _seeded_store(spark, folder, store_root, "scheduled")
+    run_ingest(spark, read_table(spark, folder, "api_responses"), read_table(spark, folder, "ingest_runs"),
+               store, seasons, start_code)
+    return store.read("game_headers")
+
+
 def ingest_restart(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Ingest that stops after its comparison rows and is started again; the
     stored player lines end as after one uninterrupted ingest."""

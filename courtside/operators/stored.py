@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.rows import distinct_projection
 from courtside.functions.scalars import (game_code_of, season_of_date, season_prefix,
-                                         strip_blanks)
+                                         request_url, strip_blanks)
 
 BIG_CODE = 2**62
 
@@ -78,6 +78,28 @@ def orphan_games(headers: DataFrame, comparisons: DataFrame, lines: DataFrame) -
                     (F.col("l") == 1).alias("in_lines")))
 
 
+def repair_requests(spark: SparkSession, responses: DataFrame, headers: DataFrame,
+                    comparisons: DataFrame, lines: DataFrame,
+                    base: str = "https://stats.example.invalid/api") -> DataFrame:
+    """Three requests for each known game that a stored table lacks and that a
+    resuming run, which starts after the latest stored header, never fetches."""
+    tables = {"game_headers": headers, "team_comparisons": comparisons, "box_score_lines": lines}
+    known = responses.select("season_code", "game_code", F.lit("").alias("held"))
+    for name, table in tables.items():
+        known = known.union(table.select("season_code", game_code_of("game_id"), F.lit(name)))
+    held = [F.max((F.col("held") == name).cast("int")).alias(name) for name in tables]
+    games = known.where("game_code is not null").groupBy("season_code", "game_code").agg(*held)
+    missing = F.array_compact(F.array(*[F.when(F.col(name) == 0, F.lit(name)) for name in tables]))
+    apis = F.array(*[F.lit(api) for api in ("Header", "Boxscore", "Comparison")])
+    return (games.join(resume_points(spark, headers).select("season_code", "start_code"), "season_code")
+            .withColumn("missing_tables", missing)
+            .where((F.col("game_code") < F.col("start_code")) & (F.size("missing_tables") > 0))
+            .select("season_code", "game_code", F.posexplode(apis).alias("k", "api"), "missing_tables")
+            .select("season_code", "game_code", "api", (F.col("k") + 1).alias("request_order"),
+                    request_url(F.lit(base), "api", "game_code", "season_code").alias("url"),
+                    "missing_tables"))
+
+
 def season_code_check(headers: DataFrame) -> DataFrame:
     """Stored games whose date falls in another season than their code."""
     rows = headers.select("game_id", "date", "season_code").distinct()

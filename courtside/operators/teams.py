@@ -7,7 +7,7 @@ surrounding white space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.rows import distinct_projection
@@ -119,3 +119,92 @@ def coach_records(headers: DataFrame) -> DataFrame:
         F.count(F.when(F.col("scored") > F.col("conceded"), 1)).alias("wins"),
         F.count(F.when(F.col("scored") < F.col("conceded"), 1)).alias("losses"),
         F.sort_array(F.collect_set("team_id")).alias("teams"))
+
+
+def pregame_features(headers: DataFrame) -> DataFrame:
+    """Each side's record before each game, from games of earlier days only.
+
+    Results are summed per team, opponent and day first, so the windows run over
+    the days of a season however many games a day holds.
+    """
+    key = ["season_code", "date", "team_id", "opponent_id"]
+    rows = distinct_projection(headers, ["season_code", "game_id", "date", "team_id_a", "team_id_b",
+                                         "score_a", "score_b"])
+    a, b = strip_blanks("team_id_a"), strip_blanks("team_id_b")
+    margin = F.col("score_a") - F.col("score_b")
+    sides = (rows.where(F.col("date").isNotNull() & (a != b))
+             .select("season_code", "game_id", "date", F.explode(F.array(
+                 F.struct(a.alias("team_id"), b.alias("opponent_id"), margin.alias("margin")),
+                 F.struct(b.alias("team_id"), a.alias("opponent_id"), (-margin).alias("margin")))).alias("s"))
+             .select("season_code", "game_id", "date", "s.*"))
+
+    met = sides.groupBy(*key).agg(
+        F.count("margin").alias("games"), F.count(F.when(F.col("margin") > 0, 1)).alias("wins"),
+        F.coalesce(F.sum("margin"), F.lit(0)).alias("margin"))
+    days = met.groupBy("season_code", "team_id", "date").agg(
+        *[F.sum(c).alias(c) for c in ("games", "wins", "margin")])
+
+    day = F.unix_date("date")
+    by_pair = Window.partitionBy("season_code", "team_id", "opponent_id").orderBy(day)
+    by_team = Window.partitionBy("season_code", "team_id").orderBy(day)
+    earlier, month = by_team.rangeBetween(Window.unboundedPreceding, -1), by_team.rangeBetween(-30, -1)
+    meetings = by_pair.rangeBetween(Window.unboundedPreceding, -1)
+
+    def total(column: str, window) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    def mean_margin(window) -> Column:
+        return F.try_divide(F.sum("margin").over(window), F.sum("games").over(window)).cast("double")
+
+    last = F.max(F.when(F.col("games") > 0, F.col("date"))).over(earlier)
+    records = days.select(
+        "season_code", "team_id", "date", total("games", earlier).alias("games_before"),
+        total("wins", earlier).alias("wins_before"), mean_margin(earlier).alias("margin_before"),
+        mean_margin(month).alias("margin_30_days"), F.datediff("date", last).alias("rest_days"))
+    pairs = met.select(*key, total("games", meetings).alias("meetings_before"),
+                       total("wins", meetings).alias("meeting_wins_before"))
+    return (sides.select("season_code", "game_id", "date", "team_id", "opponent_id").distinct()
+            .join(pairs, key).join(records, ["season_code", "team_id", "date"])
+            .select("season_code", "game_id", "date", "team_id", "opponent_id", "games_before",
+                    "wins_before", "margin_before", "margin_30_days", "rest_days",
+                    "meetings_before", "meeting_wins_before"))
+
+
+EFFICIENCY_SUMS = ["points", "two_points_made", "two_points_attempted", "three_points_made",
+                   "three_points_attempted", "free_throws_made", "free_throws_attempted",
+                   "offensive_rebounds", "defensive_rebounds", "turnovers"]
+
+
+def team_efficiency(lines: DataFrame) -> DataFrame:
+    """Ratings per 100 possessions and shares of shots, turnovers and rebounds per
+    team and season, over games whose lines name exactly two teams."""
+    rows = distinct_projection(lines, ["season_code", "game_id", "team_id", *EFFICIENCY_SUMS])
+    sums = (rows.withColumn("team_id", strip_blanks("team_id")).where(F.col("team_id").isNotNull())
+            .groupBy("season_code", "game_id", "team_id")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in EFFICIENCY_SUMS]))
+    game = Window.partitionBy("season_code", "game_id")
+    both = sums.select("*", F.count(F.lit(1)).over(game).alias("teams"),
+                       *[(F.sum(c).over(game) - F.col(c)).alias(f"other_{c}") for c in EFFICIENCY_SUMS])
+    season = both.where("teams = 2").groupBy("season_code", "team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        *[F.sum(p + c).alias(p + c) for c in EFFICIENCY_SUMS for p in ("", "other_")])
+
+    def shots(p: str = "") -> Column:
+        return F.col(f"{p}two_points_attempted") + F.col(f"{p}three_points_attempted")
+
+    def possessions(p: str = "") -> Column:
+        return (shots(p) - F.col(f"{p}offensive_rebounds") + F.col(f"{p}turnovers")
+                + F.lit(0.44) * F.col(f"{p}free_throws_attempted"))
+
+    def ratio(top: Column, bottom: Column) -> Column:
+        return F.when(bottom > 0, top.cast("double") / bottom)
+
+    return season.select(
+        "season_code", "team_id", "games", possessions().alias("possessions"),
+        ratio(100 * F.col("points"), possessions()).alias("offensive_rating"),
+        ratio(100 * F.col("other_points"), possessions("other_")).alias("defensive_rating"),
+        ratio(F.col("two_points_made") + 1.5 * F.col("three_points_made"), shots()).alias("effective_shooting"),
+        ratio(F.col("turnovers"), possessions()).alias("turnover_rate"),
+        ratio(F.col("offensive_rebounds"), F.col("offensive_rebounds") + F.col("other_defensive_rebounds"))
+        .alias("offensive_rebound_rate"),
+        ratio(F.col("free_throws_made"), shots()).alias("free_throw_rate"))

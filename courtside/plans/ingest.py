@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.rows import null_safe_subtract
+from courtside.functions.rows import null_safe_subtract, row_fingerprint
+from courtside.functions.scalars import season_of_date
+from courtside.operators.stored import resume_points
 from courtside.plans.response_log import ResponseLog
 from courtside.sources.store import TableStore
 
@@ -25,18 +27,23 @@ INGEST_STEPS = ("bronze", "failures", "comparisons", "box_score_lines", "headers
 FLAT_TABLES = ["game_headers", "team_comparisons", "box_score_lines"]
 
 
-def ingest(log: ResponseLog, store: TableStore, steps: tuple[str, ...] = INGEST_STEPS) -> None:
+def ingest(log: ResponseLog, store: TableStore, steps: tuple[str, ...] = INGEST_STEPS,
+           bronze_mode: str = "append") -> None:
     """Land, flatten and audit every run of ``log`` into ``store``.
 
     ``steps`` names the writes to perform, in the fixed order above; a
     shorter tuple runs part of the job (the rest can follow later).
+    ``bronze_mode`` "overwrite" replaces the endpoints and seasons that have new
+    rows instead of adding to them.
     """
     unknown = set(steps) - set(INGEST_STEPS)
     if unknown:
         raise ValueError(f"unknown ingest steps: {sorted(unknown)}")
     log.persist_detail()
     try:
-        if "bronze" in steps:
+        if "bronze" in steps and bronze_mode == "overwrite":
+            store.replace_partitions("bronze", log.bronze())
+        elif "bronze" in steps:
             store.append_distinct("bronze", log.bronze())
         if "failures" in steps:
             failures = log.failure_log()
@@ -54,12 +61,37 @@ def ingest(log: ResponseLog, store: TableStore, steps: tuple[str, ...] = INGEST_
         log.unpersist()
 
 
+def season_starts(spark: SparkSession, headers: DataFrame, runs: DataFrame,
+                  seasons: list[str] | None = None, start_code: int | None = None) -> dict[str, int]:
+    """First game code that a scheduled ingest takes of each season.
+
+    ``seasons`` defaults to the season in which the latest run started.  The first
+    one starts at ``start_code``, else after its latest stored header; every later
+    one starts at 1.  Without seasons and runs there is nothing to ingest.
+    """
+    if seasons is None:
+        latest = runs.agg(season_of_date(F.max("started_at")).alias("season")).first().season
+        seasons = [latest] if latest else []
+    if not seasons:
+        return {}
+    first = resume_points(spark, headers, seasons[:1], start_code).first().start_code
+    return dict.fromkeys(seasons, 1) | {seasons[0]: first}
+
+
 def run_ingest(spark: SparkSession, responses: DataFrame, runs: DataFrame, store: TableStore,
                seasons: list[str] | None = None, start_code: int | None = None,
-               steps: tuple[str, ...] = INGEST_STEPS) -> None:
-    """Entry point: ingest the logged runs of ``seasons`` (all when None),
-    ignoring games below an explicit ``start_code``."""
-    ingest(ResponseLog(responses, runs, seasons, start_code), store, steps)
+               steps: tuple[str, ...] = INGEST_STEPS, bronze_mode: str = "append") -> None:
+    """Ingest as a scheduled run does: resume after the store's latest header.
+
+    Logged games below their season's start are ignored, so the season cut-off
+    counts from there; see :func:`season_starts`.
+    """
+    starts = season_starts(spark, store.read("game_headers"), runs, seasons, start_code)
+    taken = F.lit(False)
+    for season, start in starts.items():
+        taken = taken | ((F.col("season_code") == season) & (F.col("game_code") >= start))
+    runs = runs.where(F.col("season_code").isin(list(starts)))
+    ingest(ResponseLog(responses.where(taken), runs), store, steps, bronze_mode)
 
 
 def latest_run(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,6 +114,34 @@ def new_replayed_lines(log: ResponseLog, stored_lines: DataFrame) -> DataFrame:
     return null_safe_subtract(log.box_score_lines(publish_only=True), stored_lines)
 
 
+def stored_vs_log(log: ResponseLog, stored: dict[str, DataFrame]) -> DataFrame:
+    """Per table and game, how many distinct rows are stored, flattened from the
+    log and in both; only seasons that the log holds are compared."""
+    flat = {"game_headers": log.headers, "team_comparisons": log.comparisons,
+            "box_score_lines": log.box_score_lines}
+    covered = log.log.select("season_code").distinct()
+    sides = []
+    for name, flatten in flat.items():
+        new = flatten(publish_only=True)
+        old = stored[name].select(*new.columns).join(covered, "season_code", "left_semi")
+        sides += [rows.select(F.lit(name).alias("table_name"), "game_id", F.lit(side).alias("side"),
+                              *row_fingerprint(new.columns))
+                  for side, rows in ((1, old), (2, new))]
+    marks = sides[0]
+    for side in sides[1:]:
+        marks = marks.union(side)
+    key = ["table_name", "game_id"]
+    rows = marks.groupBy(*[c for c in marks.columns if c != "side"]).agg(F.bit_or("side").alias("held"))
+    counts = rows.groupBy(*key).agg(
+        F.count(F.when(F.col("held") != 2, 1)).alias("stored_rows"),
+        F.count(F.when(F.col("held") != 1, 1)).alias("log_rows"),
+        F.count(F.when(F.col("held") == 3, 1)).alias("common_rows"))
+    return counts.withColumn("status", F.expr("""
+        case when stored_rows = 0 then 'not_stored' when log_rows = 0 then 'not_in_log'
+             when stored_rows = common_rows and log_rows = common_rows then 'same'
+             else 'differs' end"""))
+
+
 def rebuild(log: ResponseLog, store: TableStore) -> None:
     """Replace the seasons the log covers in the three flat tables with what
     the log flattens to; seasons the log does not cover stay as they are."""
