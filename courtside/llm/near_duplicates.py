@@ -223,12 +223,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     rest = (open_rows.join(leaders.withColumnRenamed("leader", "doc"), ["bucket", "doc"], "left_anti")
             .join(parts.withColumnRenamed("node", "doc"), "doc", "left")
             .select("bucket", "doc", F.coalesce("component", "doc").alias("part")))
-    apart = (rest.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b"),
-                                        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-             .where("a < b").select("bucket", "blocks"))
-    own = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("blocks")).cast("int")
-    blocks = (rest.join(apart, "bucket").join(bodies, "doc")
-              .withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    # The members of a bucket's largest group need no comparison with each other.
+    sizes = rest.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+    apart = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("all"))
+             .where("all > top.n").select(
+                 "bucket", F.col("top.part").alias("main"), F.ceil(F.col("top.n") / BLOCK).cast("int").alias("mains"),
+                 F.ceil((F.col("all") - F.col("top.n")) / BLOCK).cast("int").alias("others")))
+    own = F.expr("if(part = main, pmod(xxhash64(doc, 1), mains), mains + pmod(xxhash64(doc, 1), others))").cast("int")
+    blocks = (rest.join(apart, "bucket").join(bodies, "doc").withColumn("own", own)
+              .withColumn("other", F.explode(F.expr("sequence(if(part = main, mains, 0), mains + others - 1)")))
               .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       "own", "doc", "part", "marks", "buckets", "body"))
     links = links.union(blocks.groupBy("bucket", "i", "j")
