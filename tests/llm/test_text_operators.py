@@ -158,3 +158,23 @@ def test_models_learn_what_tells_labels_apart(spark):
     x = np.random.default_rng(1).normal(size=(4500, 5))
     y = (x[:, 0] * x[:, 1] > 0).astype(float)
     assert np.mean((fit(x[:4000], y[:4000]).probabilities(x[4000:]) > 0.5) == y[4000:]) > 0.85
+
+
+def test_backoff_scores_equal_plain_counts(docs):
+    texts = {}
+    for r in docs.where("text is not null").collect():
+        found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text))
+        texts.setdefault(r.doc_id, Counter()).update(zip([None, *found], found))
+    pairs = sum(texts.values(), Counter())
+    single = Counter()
+    for (_, word), n in pairs.items():
+        single[word] += n
+    single[None] = total = pairs.total()
+    expected = {}
+    for doc, own in texts.items():
+        if own:
+            expected[doc] = sum(n * np.log((pairs[p] - n) / single[p[0]] if pairs[p] > n
+                                           else 0.4 * single[p[1]] / total) for p, n in own.items())
+    got = {r.doc_id: r.log_score for r in backoff_scores(docs).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-6 * (1 + abs(expected[k])) for k in got)
