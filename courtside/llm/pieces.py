@@ -1,151 +1,71 @@
 """SentencePiece encoding and decoding of texts of any length.
 
-The best segmentation maximises the sum of its pieces' scores.  Texts are cut into
-chunks of a fixed number of characters, whatever stands there.  A piece may reach
-over a cut, so each chunk yields a matrix: the best score from every place in
-which it can be entered to every place in which it can be left.  Such matrices
-combine by addition and maximum; that gives each cut's place in the best
-segmentation, and every chunk is then traced back on its own.
+The ids are those of the model's own merges.  A merge never joins two characters
+that stand side by side in no piece, so a text can be cut between them without
+changing an id.  Long texts are cut there into chunks, which are dealt out and
+encoded apart.
 """
 
 from __future__ import annotations
 
-import math
 import os
-import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.session import scratch_path, ship_package
+from courtside.session import ship_package
 
+#: Least characters of a chunk that another one follows.
 CHUNK = 32_768
-#: Parts whose segmentation a worker remembers.
-REMEMBERED = 200_000
-SPACE, LITERAL = "▁", "\ud800"  # a text's own U+2581 stands as a lone surrogate
-#: No piece continues from another character into a space.
-PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-NEVER = -math.inf
+SPACE = "▁"
 
 
 class Vocabulary:
-    """Pieces and their scores, read from a SentencePiece model.
-
-    A vocabulary in merge order has ranks for scores; a piece of rank r then counts
-    as having the log probability of Zipf's law.  Characters without a piece become
-    bytes, which cost more than any piece."""
+    """A SentencePiece model's encoder, its pieces' bytes and the pairs of characters in them."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
-
-        got = SentencePieceProcessor(model_proto=model)
-        ids = range(got.get_piece_size())
-        plain = [i for i in ids if not (got.is_control(i) or got.is_unknown(i) or got.is_byte(i) or got.is_unused(i))]
-        self.bytes = {int(got.id_to_piece(i)[3:5], 16): i for i in ids if got.is_byte(i)}
-        ranked = all(got.get_score(i) == round(got.get_score(i)) for i in plain)
-        self.pieces = {got.id_to_piece(i): (i, -math.log(10 - got.get_score(i)) if ranked else got.get_score(i))
-                       for i in plain}
-        self.longest = max(map(len, self.pieces))
-        # Every beginning of a piece, so that a search ends where no piece goes on.
-        self.begun = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
-        self.raw = min(s for _, s in self.pieces.values()) - 10
-        self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
-        self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
-        self.known: dict[str, tuple[float, list[int]]] = {}
-
-    def walk(self, text: str, start: int, stop: int) -> dict[int, tuple[float, int, list[int]]]:
-        """Best (score, place before, ids) at each place from ``start`` to ``stop`` or, by one
-        piece, beyond."""
-        best, begun, end = {start: (0.0, start, [])}, self.begun, len(text) + 1
-        for i in range(start, stop):
-            if i not in best:
-                continue
-            score = best[i][0]
-            for j in range(i + 1, end):
-                piece = begun.get(text[i:j], False)
-                if piece:
-                    if j not in best or score + piece[1] > best[j][0]:
-                        best[j] = (score + piece[1], i, [piece[0]])
-                elif piece is False:
-                    break
-            if i + 1 not in best or score + self.raw > best[i + 1][0]:
-                raw = (SPACE if text[i] == LITERAL else " " if text[i] == SPACE else text[i]).encode()
-                best[i + 1] = (score + self.raw, i, [self.bytes[b] for b in raw])
-        return best
-
-    def trace(self, text: str, start: int, stop: int, end: int) -> tuple[float, list[int]]:
-        best, out, at = self.walk(text, start, stop), [], end
-        if end not in best:
-            return NEVER, []
-        while at != start:
-            out.append(best[at][2])
-            at = best[at][1]
-        return best[end][0], [i for ids in reversed(out) for i in ids]
-
-    def part(self, text: str) -> tuple[float, list[int]]:
-        got = self.known.get(text)
-        if got is None:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            got = self.known[text] = self.trace(text, 0, len(text), len(text))
-        return got
-
-    def cuts(self, text: str, size: int) -> tuple[int, int]:
-        """First and last place up to ``size`` that every segmentation stops at; 0, 0 without."""
-        first = next((m.start() + 1 for m in re.finditer(f"[^{SPACE}]{SPACE}", text[:size + 1])), 0)
-        last = max((i for i in (text.rfind(SPACE, 0, size + 1),) if i > 0), default=0)
-        while last and text[last - 1] == SPACE:
-            last -= 1
-        return (first, last) if first and last else (0, 0)
-
-    def matrix(self, text: str, size: int) -> np.ndarray:
-        """Best scores of a chunk's ``size`` characters; ``text`` also holds the next few."""
-        n = self.longest
-        out = np.full((n, n), NEVER)
-        first, last = self.cuts(text, size)
-        if first:
-            middle = sum(self.part(p)[0] for p in PART.findall(text[first:last]))
-            tail = self.walk(text, last, size)
-            ends = np.array([tail[size + e][0] if size + e in tail else NEVER for e in range(n)])
-        for s in range(n):
-            if s >= size:
-                out[s, s - size] = 0.0
-            elif not first:
-                best = self.walk(text, s, size)
-                out[s] = [best[size + e][0] if size + e in best else NEVER for e in range(n)]
-            elif s <= first:
-                out[s] = self.trace(text, s, first, first)[0] + middle + ends
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+        # Only a text's first chunk has a space put before it, and cut() does that.
+        proto = ModelProto.FromString(model)
+        proto.normalizer_spec.add_dummy_prefix = False
+        self.encoder = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        got, self.texts, self.bytes, self.pairs = self.encoder, {}, {}, set()
+        for i in range(got.get_piece_size()):
+            piece = got.id_to_piece(i).replace(SPACE, " ")
+            if got.is_byte(i):
+                self.bytes[int(piece[3:5], 16)] = i
+                self.texts[i] = bytes([int(piece[3:5], 16)])
+            elif not (got.is_control(i) or got.is_unknown(i) or got.is_unused(i)):
+                self.texts[i] = piece.encode()
+                self.pairs |= {piece[k:k + 2] for k in range(len(piece) - 1)}
+
+    def cut(self, text: str) -> Iterator[str]:
+        """The chunks of a text, each but the last of at least ``CHUNK`` characters."""
+        text, first = " " + text if text else "", 0
+        while len(text) - first > CHUNK:
+            last = first + CHUNK
+            while last < len(text) and text[last - 1:last + 1] in self.pairs:
+                last += 1
+            yield text[first:last]
+            first = last
+        if first < len(text) or not text:
+            yield text[first:]
+
+    def encode(self, chunk: str) -> list[int]:
+        """Ids of a chunk.  The model reads U+2581 as a space; here it becomes bytes, so that
+        the ids give the text back."""
+        if SPACE not in chunk:
+            return self.encoder.encode(chunk)
+        first, *others = chunk.split(SPACE)
+        out = self.encoder.encode(first)
+        for part in others:
+            out += [self.bytes[b] for b in SPACE.encode()] + self.encoder.encode(part)
         return out
 
-    def encode(self, text: str, size: int, enter: int = 0, leave: int = 0) -> list[int]:
-        """Ids of a chunk entered and left at the given places."""
-        if enter >= size:
-            return []
-        first, last = self.cuts(text, size)
-        if not first:
-            return self.trace(text, enter, size, size + leave)[1]
-        out = list(self.trace(text, enter, first, first)[1]) if enter else list(self.part(text[:first])[1])
-        for part in PART.findall(text[first:last]):
-            out += self.part(part)[1]
-        return out + (self.trace(text, last, size, size + leave)[1] if leave else self.part(text[last:size])[1])
-
-
-def route(matrices: list[np.ndarray]) -> list[int]:
-    """The places at which the best segmentation enters each chunk, and leaves the last."""
-    score, back = np.full(len(matrices[0]), NEVER), []
-    score[0] = 0.0
-    for m in matrices:
-        paths = score[:, None] + m
-        back.append(paths.argmax(axis=0))
-        score = paths.max(axis=0)
-    places = [0]
-    for best in reversed(back):
-        places.append(int(best[places[-1]]))
-    return places[::-1]
-
 
 _LOADED: dict[int, Vocabulary] = {}
 
@@ -160,57 +80,38 @@ def _load(model: bytes) -> Vocabulary:
 def encoded(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Rows (doc_id, chunk, ids) of every text's chunks in order; empty texts have no ids.
 
-    ``doc_id`` must name one text; rows with a null id or text are left out.
+    Rows with a null id or text are left out.
     ``model_file`` defaults to ``piece_bpe_32k.model`` in TOKENIZER_DIR."""
     spark = docs.sparkSession
     ship_package(spark)
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = spark.sparkContext.broadcast(file.read())
-    ahead = Vocabulary(model.value).longest - 1
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
-    def cut(text: str) -> Iterator[tuple[int, str, int]]:
-        text = (" " + text if text else "").replace(SPACE, LITERAL).replace(" ", SPACE)
-        for k in range(max(1, -(-len(text) // CHUNK))):
-            yield k, text[k * CHUNK:(k + 1) * CHUNK + ahead], min(CHUNK, len(text) - k * CHUNK)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _load(model.value)
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
-                for k, part, size in cut(text.as_py()):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc.as_py()], doc.type), pa.array([k]),
-                         pa.array([vocabulary.matrix(part, size).tobytes()], pa.binary())], names=["doc_id", "chunk", "matrix"])
-
-    def join(group: pa.Table) -> pa.Table:
-        group = group.sort_by("chunk")
-        n = int((len(group.column(2)[0].as_py()) // 8) ** 0.5)
-        return pa.table({"doc_id": group.column(0).slice(0, 1), "places": pa.array([route(
-            [np.frombuffer(m.as_py()).reshape(n, n) for m in group.column(2)])], pa.list_(pa.int64()))})
-
-    # Only texts of several chunks have cuts whose places must be found.
-    path = scratch_path(spark, "cuts")
-    (docs.where(F.length("text") >= CHUNK).mapInArrow(measure, f"doc_id {kind}, chunk long, matrix binary")
-     .groupBy("doc_id").applyInArrow(join, f"doc_id {kind}, places array<long>").write.parquet(path))
-    long = docs.where(F.length("text") >= CHUNK).join(spark.read.parquet(path), "doc_id")
-    short = docs.where(F.length("text") < CHUNK).withColumn("places", F.array(F.lit(0).cast("long"), F.lit(0).cast("long")))
-
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for k, chunk in enumerate(vocabulary.cut(text.as_py())):
+                    yield pa.RecordBatch.from_arrays([pa.array([doc.as_py()], doc.type), pa.array([k]), pa.array([chunk])],
+                                                     names=["doc_id", "chunk", "text"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _load(model.value)
         for batch in batches:
             for first in range(0, len(batch), 200):
-                rows, out = batch.slice(first, 200), []
-                for doc, text, places in zip(*(c.to_pylist() for c in rows.columns)):
-                    out += [(doc, k, vocabulary.encode(part, size, places[k], places[k + 1]))
-                            for k, part, size in cut(text)]
-                ids, chunks, found = zip(*out)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field(0).type), pa.array(chunks, pa.int64()),
-                                                  pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "chunk", "ids"])
-
-    return short.select("doc_id", "text", "places").union(long.select("doc_id", "text", "places")).mapInArrow(
-        trace, f"doc_id {kind}, chunk long, ids array<int>")
+                rows = batch.slice(first, 200)
+                ids = [vocabulary.encode(text) for text in rows.column(2).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(ids, pa.list_(pa.int32()))],
+                                                 names=["doc_id", "chunk", "ids"])
+
+    # Chunks of one long text go to many tasks; short texts are one chunk and stay where they are.
+    long = docs.where(F.length("text") >= CHUNK).mapInArrow(cut, f"doc_id {kind}, chunk long, text string")
+    short = docs.where(F.length("text") < CHUNK).select(
+        "doc_id", F.lit(0).cast("long").alias("chunk"),
+        F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), "text")).alias("text"))
+    return short.union(long.repartition("doc_id", "chunk")).mapInArrow(encode, f"doc_id {kind}, chunk long, ids array<int>")
 
 
 def decode(model: bytes, ids: list[int]) -> str:

@@ -115,6 +115,20 @@ def test_piece_ids_give_the_text_back_from_any_chunks(docs):
         assert pieces.decode(model, got[r.doc_id]) == r.text
 
 
+def test_piece_ids_are_those_of_the_model(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(4)
+    texts = ["the cat that he saw ate a thing", "  two  spaces ", "", " ", "漢字\x85é",
+             "".join(rng.choices("etaoinshr  ,\n", k=100_000)), "".join(rng.choices("abcdefgh漢字仮名", k=100_000)),
+             " " * 70_000 + "x", "ab" * 40_000]
+    got: dict[int, list[int]] = {}
+    for r in sorted(pieces.encoded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()):
+        got.setdefault(r.doc_id, []).extend(r.ids)
+    assert [got[k] for k in range(len(texts))] == SentencePieceProcessor(model_file=path).encode(texts)
+
+
 def test_embedding_links_equal_all_cosines(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
