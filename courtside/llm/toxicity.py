@@ -26,6 +26,8 @@ FACTORS = 4
 #: Letters of a word's beginning that make terms of their own.
 PREFIXES = (4, 6)
 SAMPLE = 10_000
+#: Spread of the factors before the first step.
+START = 0.1
 
 
 class Model(NamedTuple):
@@ -54,21 +56,24 @@ def _margins(model: Model, row: np.ndarray, column: np.ndarray, n: int) -> tuple
             + 0.5 * ((sums * sums).sum(axis=1) - squares)), sums
 
 
-def _tellings(rows: list[np.ndarray], labels: np.ndarray, least: int) -> np.ndarray:
-    """How much more common each term is in rows of label 1, as a log ratio; 0 for terms
-    of fewer than ``least`` rows or that are less than e times as common in one label."""
+def _sizes(rows: list[np.ndarray], labels: np.ndarray, least: int) -> np.ndarray:
+    """How far each term's values may go; 0 for terms of fewer than ``least`` rows.
+
+    That is the log ratio of its shares in the two labels if it is at least e times as
+    common in one; other terms may still tell together, the more so the more common they are."""
     counts = [np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == label]), minlength=1 << BITS)
               for label in (0, 1)]
-    ratio = np.log((counts[1] + 1) / (labels.sum() + 2)) - np.log((counts[0] + 1) / ((1 - labels).sum() + 2))
-    return np.where((counts[0] + counts[1] >= least) & (np.abs(ratio) >= 1), ratio, 0)
+    ratio = np.abs(np.log((counts[1] + 1) / (labels.sum() + 2)) - np.log((counts[0] + 1) / ((1 - labels).sum() + 2)))
+    both = counts[0] + counts[1]
+    return np.where(both >= least, np.where(ratio >= 1, ratio, np.sqrt(both / len(rows))), 0)
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.1,
         least: int = 3, seed: int = 1) -> Model:
     """Fit by Adagrad on the logistic loss.
 
-    A term enters with its log ratio between the labels as its value, so that
-    telling terms are learned before rare ones that only happen to fit.
+    Every term of at least ``least`` rows has a weight and factors.  Its steps grow with
+    its size, so that telling terms are learned before rare ones that only happen to fit.
     Without rows of both labels the model gives every text the share of label 1.
     """
     share = (labels.sum() + 1e-3) / (len(labels) + 1)
@@ -76,10 +81,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: floa
     if len(set(labels.tolist())) < 2:
         return model
     rng = np.random.default_rng(seed)
-    value = _tellings(rows, labels, least)
-    seen = value != 0
+    sizes = _sizes(rows, labels, least)
+    seen = sizes != 0
     rows = [r[seen[r]] for r in rows]
-    model.factors[seen] = rng.normal(0, 0.01, (int(seen.sum()), FACTORS)) * value[seen][:, None]
+    model.factors[seen] = rng.normal(0, START, (int(seen.sum()), FACTORS)) * sizes[seen][:, None]
     past_w, past_v = np.full(1 << BITS, 1e-2), np.full((1 << BITS, FACTORS), 1e-2)
     bias = model.bias
     for _ in range(epochs):
@@ -91,16 +96,18 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: floa
             margin, sums = _margins(model._replace(bias=bias), row, column, len(batch))
             error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[batch]
             bias -= rate * error.mean()
-            used, place = np.unique(column, return_inverse=True)
-            size = np.abs(value[used])
-            step = size * np.bincount(place, error[row], len(used)) + 1e-3 * model.weights[used] / size
+            used = np.flatnonzero(np.bincount(column, minlength=1 << BITS))
+            errors = np.bincount(column, error[row], 1 << BITS)[used]
+            size = sizes[used]
+            step = size * errors + 1e-3 * model.weights[used] / size
             past_w[used] += step * step
             model.weights[used] -= rate * size * step / np.sqrt(past_w[used])
-            slope = error[row][:, None] * (sums[row] - model.factors[column])
-            step = np.stack([np.bincount(place, slope[:, k], len(used)) for k in range(FACTORS)], axis=1)
-            step = size[:, None] * step + 1e-2 * model.factors[used] / size[:, None]
+            own = model.factors[used]
+            slope = np.stack([np.bincount(column, (error * sums[:, k])[row], 1 << BITS)[used]
+                              for k in range(FACTORS)], axis=1) - own * errors[:, None]
+            step = size[:, None] * slope + 1e-2 * own / size[:, None]
             past_v[used] += step * step
-            model.factors[used] -= 0.1 * rate * size[:, None] * step / np.sqrt(past_v[used])
+            model.factors[used] -= rate * size[:, None] * step / np.sqrt(past_v[used])
     return model._replace(bias=float(bias))
 
 
@@ -142,7 +149,7 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     def scores(column: pa.Array) -> list[pa.Array]:
         model, out = shared.value, []
         for texts in slices(column):
-            margin, _ = _margins(model, *terms(texts, model.weights != 0), texts.last - texts.first)
+            margin, _ = _margins(model, *terms(texts, model.factors.any(axis=1)), texts.last - texts.first)
             out.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
         return [pa.array(np.concatenate(out))]
 

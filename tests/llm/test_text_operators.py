@@ -174,6 +174,18 @@ def test_models_learn_what_tells_labels_apart(spark):
     assert np.mean((fit(x[:4000], y[:4000]).probabilities(x[4000:]) > 0.5) == y[4000:]) > 0.85
 
 
+def test_toxicity_learns_a_pair_of_terms(spark):
+    """Texts made up for the test: each term is as common in both labels, only the pair tells."""
+    rows = []
+    for k in range(1200):
+        a, b = k % 2, k // 2 % 2
+        rows.append((k, " ".join(words(k, 20) + ["grumblehead"] * a + ["villagers"] * b), int(a == b)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.train(table.where("doc_id < 1000"), table.select("doc_id", "text"))
+    got = toxicity.score(table, model, ["doc_id", "label"]).where("doc_id >= 1000").collect()
+    assert np.mean([(r.score >= 0.5) == r.label for r in got]) > 0.9
+
+
 def test_backoff_scores_equal_plain_counts(docs):
     texts = {}
     for r in docs.where("text is not null").collect():
