@@ -105,6 +105,16 @@ def test_secrets_are_found_and_masked(spark):
     assert key not in row[0].text and row[0].text.endswith(", token: short") and row[1].text is None
 
 
+def test_formats_come_from_all_credentials(spark):
+    """Credentials made up for the test: lower-case ones are few and sort last."""
+    rng = random.Random(5)
+    keys = ["".join(rng.choices("0123456789", k=20)) for _ in range(3000)]
+    keys += ["".join(rng.choices("ghijkl", k=10)) + "-" + "".join(rng.choices("0123456789", k=9)) for _ in range(30)]
+    rows = [(k, f"password={x}") for k, x in enumerate(keys)] + [(-1, "see hhiijjkkll-123456789 there")]
+    got = secret_spans(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).where("doc_id = -1").first()
+    assert [tuple(s) for s in got.spans] == [("format", 4, 24)]
+
+
 def test_piece_ids_give_the_text_back_from_any_chunks(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
