@@ -1,28 +1,52 @@
-"""Licences of files by TF-IDF cosine to templates, inherited down the folders.
+"""Licences of files by TF-IDF cosine to licence texts, inherited down the folders.
 
-Lines that speak of a licence are compared with the templates as sparse TF-IDF
-vectors.  A file without a licence of its own takes that of the nearest folder
-above it that has a licence file.  Only Spark's own functions are used.
+A file that speaks of a licence is compared whole, by paragraph, by line and by
+sentence with full licence texts, headers and short forms, as sparse TF-IDF vectors.
+A file that states no licence takes that of the nearest folder above it that has a
+licence file.  Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
 import math
+from importlib.resources import files as resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Short forms of licence notices.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "BSD-3-Clause": "Redistribution and use are permitted under the BSD 3-Clause License.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC0-1.0": "Dedicated to the public domain under the CC0 1.0 Universal licence.",
-}
-MENTION = "(?i)licen[cs]|copyright|public domain"
+#: Names by which notices call a licence, besides its SPDX identifier.
+NAMES = {
+    "MIT": ["the MIT License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "GPLv2"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "CC0-1.0": ["the CC0 1.0 Universal licence"],
+} | {f"CC-{code}-4.0": [f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License"] for code, name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+PHRASES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.",
+           "This file is subject to the terms of {}.", "Redistribution and use are permitted under {}."]
+
+
+def _forms(license: str) -> list[str]:
+    """The short forms of a licence and, where the package has it, its full text."""
+    text = resources("courtside.llm").joinpath("licenses", f"{license}.txt")
+    return [phrase.format(name) for name in [license, *NAMES[license]] for phrase in PHRASES] + (
+        [text.read_text("utf-8")] if text.is_file() else [])
+
+
+TEMPLATES = {license: _forms(license) for license in NAMES}
+TEMPLATES["CC0-1.0"].append("Dedicated to the public domain under the CC0 1.0 Universal licence.")
+MENTION = "(?i)licen[cs]|copyright|public domain|redistribution and use|permission is hereby granted"
+#: Words that state a licence, known or not.
+STATED = (r"(?i)licen[cs]ed under|(released|distributed|available) under|licen[cs]e-identifier|under the terms of"
+          "|to the terms of|redistribution and use|permission is hereby granted|all rights reserved|public domain")
+SPDX = r"(?i)SPDX-License-Identifier:[\s(]*([A-Za-z0-9.-]+?)(-only|-or-later|\+)?(?![A-Za-z0-9.+-])"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 LEAST = 0.6
 
@@ -38,43 +62,57 @@ def _folders(path):
                        lambda n: F.array_join(F.slice(parts, 1, n), "/"))
 
 
-def template_weights(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """(license, term, weight, idf): unit TF-IDF vectors, whose number the templates bound."""
-    terms = spark.createDataFrame(list(templates.items()), "license string, notice string").select(
-        "license", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("license", "term").agg(
+def template_weights(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
+    """(license, form, term, weight, idf): unit TF-IDF vectors, whose number the templates bound."""
+    rows = [(license, k, text) for license, texts in templates.items() for k, text in enumerate(texts)]
+    terms = spark.createDataFrame(rows, "license string, form int, notice string").select(
+        "license", "form", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("license", "form", "term").agg(
         F.count(F.lit(1)).alias("tf"))
-    idf = terms.groupBy("term").agg((F.log((1 + len(templates)) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
+    # A term's weight depends on how many licences use it, not on how many forms they have.
+    idf = terms.groupBy("term").agg(
+        (F.log((1 + len(templates)) / (1 + F.count_distinct("license"))) + 1).alias("idf"))
     raw = terms.join(idf, "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = raw.groupBy("license").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norm, "license").select("license", "term", (F.col("raw") / F.col("norm")).alias("weight"), "idf")
+    norm = raw.groupBy("license", "form").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
+    return raw.join(norm, ["license", "form"]).select(
+        "license", "form", "term", (F.col("raw") / F.col("norm")).alias("weight"), "idf")
 
 
-def file_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = LEAST) -> DataFrame:
+def file_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST) -> DataFrame:
     """(path, license, score, inherited_from) of every file (path, text).
 
-    A file's licence is that of its most similar line, if the cosine is at least
-    ``least``; ties go to the first name.  ``inherited_from`` is the folder whose
-    licence file gave it, null for a file's own.  A file without either has nulls.
-    Null texts are empty, rows without a path are left out, a repeated path gives
-    one row.
+    A file's licence is that of its most similar part, if the cosine is at least
+    ``least``; ties go to the first name.  An SPDX identifier counts as a cosine of 1.
+    ``inherited_from`` is the folder whose licence file gave it, null for a file's own.
+    A file that states an unknown licence has nulls and inherits nothing, and an unknown
+    licence file hides those above it.  Null texts are empty, rows without a path are
+    left out, a repeated path gives one row.
     """
     spark = files.sparkSession
     files = files.select("path", "text").where("path is not null")
-    lines = files.where(F.col("text").rlike(MENTION)).select(
-        "path", F.explode(F.array_distinct(F.filter(F.split("text", "\n"), lambda x: x.rlike(MENTION)))).alias("line"))
-    notices = lines.select("line").distinct()
+    cuts = [F.array("text"), F.split("text", r"\n[^\p{L}\p{N}\n]*\n"), F.split("text", "\n"), F.split("text", r"\n|(?<=[.;])\s+")]
+    parts = files.where(F.col("text").rlike(MENTION)).select("path", F.explode(F.array_distinct(F.filter(
+        F.concat(*cuts), lambda x: x.rlike(MENTION)))).alias("part")).withColumn("line", F.sha2("part", 256))
     weights = template_weights(spark, templates)
     unseen = float(math.log(1 + len(templates)) + 1)
-    terms = notices.select("line", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "term").agg(
+    notices = parts.select("line", "part").dropDuplicates(["line"])
+    terms = notices.select("line", F.explode(_terms(F.col("part"))).alias("term")).groupBy("line", "term").agg(
         F.count(F.lit(1)).alias("tf"))
     idf = weights.select("term", "idf").distinct()
     valued = terms.join(F.broadcast(idf), "term", "left").withColumn("raw", F.col("tf") * F.coalesce("idf", F.lit(unseen)))
     norm = valued.groupBy("line").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    likeness = (valued.join(F.broadcast(weights.select("license", "term", "weight")), "term")
-                .groupBy("line", "license").agg(F.sum(F.col("raw") * F.col("weight")).alias("dot"))
-                .join(norm, "line").withColumn("score", F.round(F.col("dot") / F.col("norm"), 6)).where(F.col("score") >= least))
-    best = likeness.groupBy("line").agg(F.min(F.struct((-F.col("score")).alias("cost"), "license")).alias("best"))
-    own = lines.join(best, "line").groupBy("path").agg(F.min("best").alias("best"))
+    likeness = (valued.join(F.broadcast(weights.select("license", "form", "term", "weight")), "term")
+                .groupBy("line", "license", "form").agg(F.sum(F.col("raw") * F.col("weight")).alias("dot"))
+                .join(norm, "line").select("line", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("score"))
+                .where(F.col("score") >= least))
+    known = F.create_map(*(F.lit(x) for name in templates for x in (name.lower(), name)))
+    named = notices.select("line", known[F.lower(F.regexp_extract("part", SPDX, 1))].alias("license"),
+                           F.lit(1.0).alias("score")).where("license is not null")
+    unnamed = notices.where(F.col("part").rlike("(?i)SPDX-License-Identifier:")).select("line")
+    best = likeness.join(unnamed, "line", "left_anti").union(named).groupBy("line").agg(
+        F.min(F.struct((-F.col("score")).alias("cost"), "license")).alias("best"))
+    own = (parts.select("path", "line", F.col("part").rlike(STATED).alias("stated")).join(best, "line", "left")
+           .groupBy("path").agg(F.min("best").alias("best"), F.max("stated").alias("stated"))
+           .where("best is not null or stated"))
     granted = (own.where(F.col("path").rlike(LICENSE_FILE))
                .groupBy(F.regexp_replace("path", "/?[^/]*$", "").alias("folder")).agg(F.min("best").alias("granted")))
     paths = files.select("path").distinct()
@@ -85,7 +123,7 @@ def file_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, least
              .withColumn("folder", F.regexp_replace("folder", "^/", "")).distinct().join(granted, "folder")
              .groupBy("parent").agg(F.max(F.struct(F.length("folder").alias("depth"), "folder", "granted")).alias("up")))
     return (paths.join(own, "path", "left").withColumn("parent", F.regexp_replace("path", "/?[^/]*$", ""))
-            .join(above, "parent", "left").select(
+            .join(above, "parent", "left")
+            .withColumn("up", F.when(F.col("stated").isNull() & F.col("up.granted").isNotNull(), F.col("up"))).select(
                 "path", F.coalesce("best.license", "up.granted.license").alias("license"),
-                (-F.coalesce("best.cost", "up.granted.cost")).alias("score"),
-                F.when(F.col("best").isNull(), F.col("up.folder")).alias("inherited_from")))
+                (-F.coalesce("best.cost", "up.granted.cost")).alias("score"), F.col("up.folder").alias("inherited_from")))

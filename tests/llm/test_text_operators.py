@@ -14,7 +14,7 @@ import pytest
 from courtside.llm import pieces, toxicity
 from courtside.llm.embedding_links import linked_embeddings
 from courtside.llm.language_model import backoff_scores
-from courtside.llm.license_scan import file_licenses
+from courtside.llm.license_scan import TEMPLATES, file_licenses
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.packing import cutting_stock, packed_documents
 from courtside.llm.quality_model import fit
@@ -160,6 +160,20 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert got["a/x.txt"] == "MIT" and got["a/b/y.txt"] == got["a/b/c/z.txt"] == "Apache-2.0"
 
 
+def test_licences_are_known_by_texts_headers_and_identifiers(spark):
+    bsd = TEMPLATES["BSD-3-Clause"][-1]
+    texts = {
+        "nc": ("Some prose.\nLicensed under CC BY-NC 4.0.\nMore prose.", "CC-BY-NC-4.0"),
+        "spdx": ("# SPDX-License-Identifier: MIT\ncode", "MIT"), "apache": ("Licensed under Apache-2.0", "Apache-2.0"),
+        "owner": ("Copyright 2020 Jane Doe. Released under the MIT License.", "MIT"),
+        "bsd": (bsd[bsd.index("Redistribution"):], "BSD-3-Clause"), "gpl": (TEMPLATES["GPL-3.0"][-1], "GPL-3.0"),
+        "other": ("Licensed under the Oak Tree Terms of 1999.", None), "isc": ("SPDX-License-Identifier: ISC", None),
+        "LICENSE": ("Released under the MIT License.", "MIT"), "none": ("text", "MIT")}
+    rows = [(path, text) for path, (text, _) in texts.items()]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: license for path, (_, license) in texts.items()}
+
+
 def test_backoff_scores_equal_a_plain_version(spark):
     texts = {1: "a b a b", 2: "a b c", 3: "b c d"}
     got = {r.doc_id: r.log_score for r in backoff_scores(
