@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import quality_model, toxicity
+from courtside.llm.centroids import clustered
 from courtside.llm.embedding_links import linked_embeddings
+from courtside.llm.fill_in_middle import fill_in_middle, restored
 from courtside.llm.language_model import backoff_scores
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.packing import packed_documents
@@ -89,3 +91,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, by chunk."""
     return encoded(read_table(spark, folder, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut between lines and rearranged, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding and how far it lies from its centroid."""
+    return clustered(read_table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
