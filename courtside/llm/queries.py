@@ -10,6 +10,7 @@ from courtside.llm.centroids import clustered
 from courtside.llm.embedding_links import linked_embeddings
 from courtside.llm.fill_in_middle import fill_in_middle, restored
 from courtside.llm.language_model import backoff_scores
+from courtside.llm.main_text import extracted
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.packing import packed_documents
 from courtside.llm.pieces import encoded
@@ -105,3 +106,9 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustered(read_table(spark, folder, "embeddings")).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    return (extracted(read_table(spark, folder, "pages"), ["page_id", "url"])
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
