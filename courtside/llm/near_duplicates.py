@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ BANDS, BAND_ROWS = 24, 6
 LEADERS = 8
 #: Members of a bucket in one block; a task compares two blocks.
 BLOCK = 1000
+#: Shingles that a block may hold, and that a task compares or reads at a time.
+BLOCK_SHINGLES, TASK_SHINGLES = 1 << 20, 1 << 20
 #: Slots that blocks compare first; pairs that agree too little there are dropped.
 FIRST_SLOTS = 36
 _FREE = np.uint64(2**64 - 1)
@@ -109,9 +112,10 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def similar(ends: np.ndarray, items: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether the sets of each pair share at least ``percent`` of their shingles."""
+    sizes = ends[a + 1] - ends[a] + ends[b + 1] - ends[b]
     out = [np.zeros(0, bool)]
-    for at in range(0, len(a), 1024):
-        pair = np.concatenate([a[at:at + 1024], b[at:at + 1024]])
+    for first, last in portions(sizes, TASK_SHINGLES):
+        pair = np.concatenate([a[first:last], b[first:last]])
         size = ends[pair + 1] - ends[pair]
         place = np.arange(size.sum()) + np.repeat(ends[pair] - np.cumsum(size) + size, size)
         n = len(pair) // 2
@@ -120,14 +124,24 @@ def similar(ends: np.ndarray, items: np.ndarray, a: np.ndarray, b: np.ndarray, p
     return np.concatenate(out)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose sizes add up to at most ``limit``; a greater row has its own."""
+    total, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        last = int(np.searchsorted(total, total[first] - sizes[first] + limit, "right"))
+        yield first, max(last, first + 1)
+        first = max(last, first + 1)
+
+
 def checker(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A mapInArrow function over pairs (hi, lo, texts, marks): keeps those similar enough."""
     least = least_agreement(percent)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, len(whole), 512):
-                batch = whole.slice(first, 512)
+            sizes = sum(pc.fill_null(pc.binary_length(whole.column(k)), 0).to_numpy().astype(np.int64) for k in (2, 3))
+            for first, last in portions(sizes, 4 * TASK_SHINGLES):
+                batch = whole.slice(first, last - first)
                 agree = (_marks(batch.column(4)) == _marks(batch.column(5))).sum(axis=1) >= least
                 batch = batch.filter(pa.array(agree))
                 pair = np.arange(len(batch))
