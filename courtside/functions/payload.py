@@ -21,12 +21,14 @@ def parse_body(body: ColumnOrName) -> Column:
     """VARIANT of a JSON body; SQL null when the body is null, empty or not
     JSON.  The JSON literal ``null`` parses to a (non-SQL-null) variant.
 
-    The body is read as the one element of an array, since the parser would
-    ignore text after a value.  Of a repeated key the last value counts, which
-    is a setting of the session."""
+    The parser ignores text after a value.  So the body is read as the first of
+    two elements of an array, and counts only if the second one, its own hash,
+    follows it at once.  Of a repeated key the last value counts, which is a
+    setting of the session."""
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    alone = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]")))
-    return F.when(variant_as(alone, "$[1]", "variant").isNull(), variant_as(alone, "$[0]", "variant"))
+    mark = F.xxhash64(_c(body))
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(variant_as(pair, "$[1]", "long") == mark, variant_as(pair, "$[0]", "variant"))
 
 
 def is_object(variant: ColumnOrName) -> Column:

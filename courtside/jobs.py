@@ -340,6 +340,21 @@ def scheduled_ingest(spark: SparkSession, folder: str, store_root: str | None =
     return store.read("game_headers")
 
 
+def live_ingest(spark: SparkSession, folder: str, store_root: str | None = None, season: str | None = None,
+                start_code: int | None = None) -> DataFrame:
+    """A whole new run, resumed after the latest stored game: request, log, store and audit.
+
+    The folder's recorded answers stand in for the endpoint; returns the run's requests."""
+    from datetime import datetime
+
+    from courtside.plans import live
+    store = _seeded_store(spark, folder, store_root, "live")
+    season = season or live.default_season(read_table(spark, folder, "ingest_runs"))
+    start = start_code or live.start_of_season(spark, store.read("game_headers"), season)
+    return live.live_ingest(live.new_run(spark, season, start, datetime.now()), store, live.RecordedAnswers,
+                            live.latest_answers(read_table(spark, folder, "api_responses")), wait_seconds=0.0)
+
+
 def ingest_restart(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Ingest that stops after its comparison rows and is started again; the
     stored player lines end as after one uninterrupted ingest."""

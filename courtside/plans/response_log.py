@@ -204,6 +204,10 @@ class ResponseLog:
         return (self.detail.where(F.col("kept") & F.col("reason").isNotNull())
                 .select(*GAME_KEY, "api", "url", "status_code", "reason"))
 
+    def requests(self) -> DataFrame:
+        """Requests of accepted attempts within the cut-off, with their answers and what failed."""
+        return self.detail.where("kept").select("season_code", "game_code", "api", "url", "status_code", "body", "reason")
+
     def failure_counts(self) -> DataFrame:
         d = self.detail
         failed = d["kept"] & d["reason"].isNotNull()
