@@ -35,6 +35,24 @@ def _comparisons(spark, folder):
 
 # ----------------------------------------------------------- response log
 
+def line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each player line and the runs between which it was current."""
+    from courtside.operators.history import line_history as history
+    return history(response_log(spark, folder).rows_by_run("box_score_lines"))
+
+
+def season_stats_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The season averages that each run changed, with their values after it."""
+    from courtside.operators.history import season_stats_history as history
+    return history(response_log(spark, folder).rows_by_run("box_score_lines"))
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload paths that appeared, vanished or changed type from run to run."""
+    from courtside.operators.drift import schema_drift as drift
+    return drift(read_table(spark, folder, "api_responses"))
+
+
 def accepted_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """First unspoiled attempt of every game of every run."""
     return response_log(spark, folder).accepted_attempts()
@@ -55,9 +73,12 @@ def season_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return response_log(spark, folder).season_cutoff()
 
 
-def failure_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed requests of accepted attempts within the cut-off, with reasons."""
-    return response_log(spark, folder).failure_log()
+def failure_log(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Failed requests of accepted attempts within the cut-off, with reasons; also
+    written as one list of lines per run and season."""
+    log = response_log(spark, folder)
+    _store(spark, store_root, "failures").write_failure_lines(log.failure_log(), log.runs)
+    return log.failure_log()
 
 
 def failure_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +96,12 @@ def unknown_phases(spark: SparkSession, folder: str) -> DataFrame:
     return response_log(spark, folder).unknown_phases()
 
 
-def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit record per run and season."""
-    return response_log(spark, folder).run_summary()
+def run_summary(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """One audit record per run and season, stored as JSON and read back."""
+    summary = response_log(spark, folder).run_summary()
+    store = _store(spark, store_root, "summaries")
+    store.write_run_summaries(summary)
+    return store.read_run_summaries(summary.schema)
 
 
 def phase_label_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +217,25 @@ def comparison_vs_box_points(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- players
 
+def duplicate_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Player ids that probably belong to one person."""
+    from courtside.operators.same_person import duplicate_players as find
+    return find(_lines(spark, folder))
+
+
+def unbeaten_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Player seasons that no other season beats in every average."""
+    from courtside.operators.skyline import skyline
+    from courtside.schemas import SEASON_STAT_METRICS
+    return skyline(season_stats.season_averages(_lines(spark, folder)), SEASON_STAT_METRICS)
+
+
+def starting_groups(spark: SparkSession, folder: str, least_share: float = 0.5) -> DataFrame:
+    """Players whom a team regularly starts together, from pairs to whole fives."""
+    from courtside.operators.lineups import starting_groups as groups
+    return groups(_lines(spark, folder), least_share)
+
+
 def player_names(spark: SparkSession, folder: str) -> DataFrame:
     """Display name and spelling counts per player."""
     return players.player_names(_lines(spark, folder))
@@ -385,6 +428,27 @@ def rebuild_stored_tables(spark: SparkSession, folder: str,
     return store.read("box_score_lines")
 
 
+def retract_run(spark: SparkSession, folder: str, store_root: str | None = None,
+                run: str | None = None) -> DataFrame:
+    """Ingest the log, then take a run (default: the latest one) out again; returns the stored player lines."""
+    from courtside.plans import ingest as plans
+    store = _seeded_store(spark, folder, store_root, "retract")
+    plans.ingest(response_log(spark, folder), store)
+    run = run or plans.latest_run_stamp(read_table(spark, folder, "ingest_runs"))
+    if run:
+        plans.retract_run(response_log(spark, folder), store, run)
+    return store.read("box_score_lines")
+
+
+def publish_from_log(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the log and refresh the published averages of the seasons that gained lines."""
+    from courtside.plans.refresh import TARGET, publish_from_log as publish
+    store = _seeded_store(spark, folder, store_root, "publish")
+    store.import_tables(folder, [TARGET])
+    publish(response_log(spark, folder), store)
+    return store.read(TARGET)
+
+
 def replay_from_start(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that the runs with an explicit start code would add."""
     from courtside.plans.ingest import new_replayed_lines, replay_runs

@@ -48,7 +48,7 @@ def ingest(log: ResponseLog, store: TableStore, steps: tuple[str, ...] = INGEST_
         if "failures" in steps:
             failures = log.failure_log()
             store.append_distinct("failure_log", failures)
-            store.write_failure_lines(failures)
+            store.write_failure_lines(failures, log.runs)
         if "comparisons" in steps:
             store.append_distinct("team_comparisons", log.comparisons(publish_only=True))
         if "box_score_lines" in steps:
@@ -94,6 +94,11 @@ def run_ingest(spark: SparkSession, responses: DataFrame, runs: DataFrame, store
     ingest(ResponseLog(responses.where(taken), runs), store, steps, bronze_mode)
 
 
+def latest_run_stamp(runs: DataFrame) -> str | None:
+    """Stamp of the run with the greatest start time; on ties the greatest stamp."""
+    return runs.agg(F.max(F.struct("started_at", "run_stamp"))["run_stamp"].alias("stamp")).first().stamp
+
+
 def latest_run(responses: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log rows and run rows of the run with the greatest start time."""
     latest = runs.agg(F.max(F.struct("started_at", "run_stamp")).alias("m")).select(
@@ -142,6 +147,22 @@ def stored_vs_log(log: ResponseLog, stored: dict[str, DataFrame]) -> DataFrame:
              else 'differs' end"""))
 
 
+def retract_run(log: ResponseLog, store: TableStore, run: str) -> None:
+    """Take out of the flat tables what run ``run`` delivered and no other run of
+    the log did.  Headers go last, as in an ingest, so that a job stopped on the
+    way resumes no later than before; repeating it changes nothing more."""
+    log.persist_detail()
+    try:
+        for name in ("team_comparisons", "box_score_lines", "game_headers"):
+            rows = log.rows_by_run(name)
+            columns = [c for c in rows.columns if c != "run_stamp"]
+            by_others = F.max((F.col("run_stamp") != run).cast("int")).alias("by_others")
+            marked = rows.groupBy(*columns).agg(by_others)
+            store.remove_rows(name, marked.where("by_others = 0"))
+    finally:
+        log.unpersist()
+
+
 def rebuild(log: ResponseLog, store: TableStore) -> None:
     """Replace the seasons the log covers in the three flat tables with what
     the log flattens to; seasons the log does not cover stay as they are."""

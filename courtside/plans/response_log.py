@@ -281,10 +281,10 @@ class ResponseLog:
             elapsed_label(F.col("started_at"), F.col("last_fetched_at")).alias("time_counter"))
 
     # ----------------------------------------------------------- flatten
-    def _headers(self, rows: DataFrame) -> DataFrame:
+    def _headers(self, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         obj = F.col("obj")
         return rows.select(
-            game_id("season_code", "game_code").alias("game_id"),
+            *extra, game_id("season_code", "game_code").alias("game_id"),
             header_game(obj).alias("game"),
             header_date(obj).alias("date"),
             F.col("header_round").alias("round"),
@@ -292,26 +292,26 @@ class ResponseLog:
             "season_code",
             *header_columns(obj))
 
-    def _comparisons(self, rows: DataFrame) -> DataFrame:
+    def _comparisons(self, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         return rows.select(
-            game_id("season_code", "game_code").alias("game_id"),
+            *extra, game_id("season_code", "game_code").alias("game_id"),
             F.col("ctx_round").alias("round"), F.col("ctx_phase").alias("phase"),
             "season_code", *comparison_columns(F.col("obj")))
 
-    def _box_lines(self, rows: DataFrame) -> DataFrame:
+    def _box_lines(self, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         players = rows.select(
+            *extra,
             game_id("season_code", "game_code").alias("game_id"),
             F.col("box.game").alias("game"), F.col("ctx_round").alias("round"),
             F.col("ctx_phase").alias("phase"), "season_code",
             F.explode("box.kept").alias("p"))
         p = F.col("p")
         cols = player_columns(p)
-        flat = players.select("game_id", "game", "round", "phase", "season_code", *cols)
+        context = ["game_id", "game", "round", "phase", "season_code"]
+        flat = players.select(*extra, *context, *cols)
         return flat.select(
-            F.concat("game_id", F.lit("_"), "player_id").alias("game_player_id"),
-            "game_id", "game", "round", "phase", "season_code",
-            *[c for c in flat.columns if c not in
-              ("game_id", "game", "round", "phase", "season_code")])
+            *extra, F.concat("game_id", F.lit("_"), "player_id").alias("game_player_id"), *context,
+            *[c for c in flat.columns if c not in (*extra, *context)])
 
     def _rows(self, api: str, publish_only: bool) -> DataFrame:
         gate = "publishable" if publish_only else "kept"
@@ -332,6 +332,14 @@ class ResponseLog:
         rows = self._rows("Boxscore", publish_only).where("header_ok AND box IS NOT NULL")
         return self._box_lines(rows).distinct()
 
+    def rows_by_run(self, table: str) -> DataFrame:
+        """What each run delivers to a flat table: its distinct published rows after their ``run_stamp``."""
+        api, usable, flatten = {
+            "game_headers": ("Header", "header_valid", self._headers),
+            "team_comparisons": ("Comparison", "is_object AND header_ok", self._comparisons),
+            "box_score_lines": ("Boxscore", "header_ok AND box IS NOT NULL", self._box_lines)}[table]
+        return flatten(self._rows(api, publish_only=True).where(usable), ("run_stamp",)).distinct()
+
     def bronze(self) -> DataFrame:
         """Five-column envelope of every kept accepted response whose body is
         JSON, body exactly as received."""

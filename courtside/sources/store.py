@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.functions.rows import null_safe_subtract
+from courtside.functions.rows import null_safe_subtract, row_fingerprint
 from courtside.schemas import BRONZE, FAILURE_LOG, PLAYER_SEASON_STATS, RESPONSES, STORED_TABLES
 from courtside.sources.tables import read_table
 
@@ -166,18 +166,48 @@ class TableStore:
         finally:
             rows.unpersist()
 
+    def remove_rows(self, name: str, rows: DataFrame) -> None:
+        """Take every stored row that equals one of ``rows`` (nulls equal) out of
+        the table, rewriting only the partitions that lose some."""
+        if not self.exists(name):
+            return
+        schema, parts = LAYOUT[name]
+        marks = row_fingerprint(schema.names)
+        gone = self._conform(name, rows).select(*marks).distinct().persist()
+        stored = self.read(name).select("*", *marks)
+        try:
+            key = gone.columns
+            touched = stored.join(gone, key, "left_semi").select(*parts).distinct()
+            slices = [tuple(r) if len(parts) > 1 else r[0] for r in touched.collect()]
+            if slices:
+                kept = stored.join(touched, parts, "left_semi").join(gone, key, "left_anti").drop(*key)
+                self.replace_slices(name, kept, slices)
+        finally:
+            gone.unpersist()
+
     # ------------------------------------------------------- side files
-    def write_failure_lines(self, failures: DataFrame) -> None:
-        """Failure list per run and season as text lines
-        ``failed_url: <url>  ---  status_code: <status>``, in game order."""
+    def write_failure_lines(self, failures: DataFrame, runs: DataFrame) -> None:
+        """Failure list of every run and season of ``runs`` as text lines
+        ``failed_url: <url>  ---  status_code: <status>``, in game order.
+
+        A list replaces the run's earlier one.  A run without failures gets an
+        empty line, so that no failure outlives its cause."""
         status = F.coalesce(F.col("status_code").cast("string"), F.lit("None"))
         line = F.concat(F.lit("failed_url: "), F.col("url"), F.lit("  ---  status_code: "), status)
-        (failures.select("season_code", "run_stamp", "game_code", "api", line.alias("value"))
-         .repartition("season_code", "run_stamp")
-         .sortWithinPartitions("game_code", F.expr("array_position(array('Header', 'Boxscore', 'Comparison'), api)"))
-         .select("season_code", "run_stamp", "value")
+        run = ["season_code", "run_stamp"]
+        none = runs.select(*run).distinct().join(failures.select(*run).distinct(), run, "left_anti")
+        lines = (failures.select(*run, "game_code", "api", line.alias("value"))
+                 .unionByName(none.withColumn("value", F.lit("")), allowMissingColumns=True))
+        (lines.repartition(*run)
+         .sortWithinPartitions(*run, "game_code", F.expr("array_position(array('Header', 'Boxscore', 'Comparison'), api)"))
+         .select(*run, "value")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season_code", "run_stamp").text(self.path("failure_lines")))
+         .partitionBy(*run).text(self.path("failure_lines")))
+
+    def read_failure_lines(self) -> DataFrame:
+        """(value, season_code, run_stamp) of all failure lists."""
+        return (self.spark.read.schema("value string, season_code string, run_stamp string")
+                .text(self.path("failure_lines")).where("value != ''"))
 
     def write_run_summaries(self, summaries: DataFrame) -> None:
         """One JSON record per competition, season and run; rewriting a run
@@ -187,7 +217,7 @@ class TableStore:
          .partitionBy(*RUN_SUMMARY_PARTITIONS).json(self.path("run_summaries")))
 
     def read_run_summaries(self, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).json(self.path("run_summaries"))
+        return self.spark.read.schema(schema).json(self.path("run_summaries")).select(*schema.names)
 
     # ----------------------------------------------------------- import
     def import_tables(self, folder: str, names: list[str]) -> None:
