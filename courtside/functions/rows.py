@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FP = ("_row_fp_1", "_row_fp_2")
+FINGERPRINT = _FP = ("_row_fp_1", "_row_fp_2")
 
 
 def row_fingerprint(columns: list[str]) -> list[Column]:

@@ -4,15 +4,18 @@ failure logs and run summaries.
 Tables are Parquet directories partitioned by season (bronze by endpoint and
 season), read back with their declared schema.  Writes come in three kinds:
 
-* ``append_distinct`` adds only rows the table does not hold yet (an
-  anti-join on every column, nulls equal).  Appending the same batch twice,
-  or re-running a write that was cut off mid-commit, changes nothing more;
-  only the partitions the batch touches are read.
+* ``append_distinct`` adds only rows the table does not hold yet (equal in
+  every column, nulls included).  Appending the same batch twice, or re-running
+  a write that was cut off mid-commit, changes nothing more.
 * ``replace_partitions`` rewrites the seasons present in a DataFrame and
   leaves the others alone (dynamic partition overwrite).
 * ``clear_partitions`` empties named seasons through a static partition
   overwrite, for seasons a rebuild leaves without rows.
 
+Every stored row carries a fingerprint of all its columns, in two columns that
+readers don't see.  So whether a row is stored already is answered from 16 bytes
+a row; response bodies are neither read nor shuffled for it.
+
 Partition replacement is not atomic across partitions; a single writer per
 table is assumed.
 """
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.functions.rows import null_safe_subtract, row_fingerprint
+from courtside.functions.rows import FINGERPRINT, row_fingerprint
 from courtside.schemas import BRONZE, FAILURE_LOG, PLAYER_SEASON_STATS, RESPONSES, STORED_TABLES
 from courtside.sources.tables import read_table
 
@@ -84,20 +87,48 @@ class TableStore:
         schema, _ = LAYOUT[name]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def _marked(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows as they are stored: the declared columns and the fingerprint."""
+        return self._conform(name, df).select("*", *row_fingerprint(LAYOUT[name][0].names))
+
+    def _stored_marks(self, name: str) -> DataFrame:
+        """Partition columns and fingerprint of every stored row."""
+        schema, parts = LAYOUT[name]
+        whole = T.StructType(schema.fields + [T.StructField(c, T.LongType()) for c in FINGERPRINT])
+        return self.spark.read.schema(whole).parquet(self.path(name)).select(*parts, *FINGERPRINT)
+
     # ----------------------------------------------------------- writes
     def append_distinct(self, name: str, batch: DataFrame) -> None:
-        """Add the distinct rows of ``batch`` that the table lacks."""
+        """Add the distinct rows of ``batch`` that the table lacks.
+
+        ``batch`` is read twice, so it must give the same rows again: write
+        fetched responses somewhere first."""
         _, parts = LAYOUT[name]
-        batch = self._conform(name, batch)
+        key = list(FINGERPRINT)
+        fresh = self._marked(name, batch)
         if self.exists(name):
-            touched = batch.select(*parts).distinct()
-            current = self.read(name).join(touched, parts, "left_semi")
-            fresh = null_safe_subtract(batch, current)
+            marks = fresh.groupBy(*parts, *key).agg(F.count(F.lit(1)).alias("rows"))
+            held = self._stored_marks(name).join(F.broadcast(marks.select(*parts).distinct()), parts, "left_semi")
+            marks = (marks.select(*key, "rows").join(held.select(*key, F.lit(True).alias("held")).distinct(), key, "left")
+                     .select(*key, "rows", F.col("held").isNotNull().alias("held")).persist())
+            try:
+                known, new, repeated = marks.agg(F.count_if("held"), F.count_if(~F.col("held")),
+                                                 F.count_if(~F.col("held") & (F.col("rows") > 1))).first()
+                if not new:
+                    return
+                # The shorter list tells the new rows; if it is short enough, the rows stay where they are.
+                fresh = (fresh.join(marks.where("held"), key, "left_anti") if known < new
+                         else fresh.join(marks.where(~F.col("held")), key, "left_semi"))
+                self._append(name, fresh.dropDuplicates(key) if repeated else fresh)
+            finally:
+                marks.unpersist()
         else:
-            fresh = batch.distinct()
-        # Written straight from the de-duplication's tasks: a season holding
-        # most rows is still written by many tasks, one file per task.
-        fresh.write.mode("append").partitionBy(*parts).parquet(self.path(name))
+            self._append(name, fresh.distinct())
+
+    def _append(self, name: str, marked: DataFrame) -> None:
+        # Written straight from the tasks at hand: a season holding most rows
+        # is still written by many tasks, one file per task.
+        marked.write.mode("append").partitionBy(*LAYOUT[name][1]).parquet(self.path(name))
 
     def write_table(self, name: str, df: DataFrame | None, mode: str | None = None) -> None:
         """Write ``df`` to table ``name``.  No DataFrame: nothing happens.  No
@@ -109,7 +140,7 @@ class TableStore:
             self.append_distinct(name, df)
             return
         _, parts = LAYOUT[name]
-        (self._conform(name, df).write.mode(mode).partitionBy(*parts)
+        (self._marked(name, df).write.mode(mode).partitionBy(*parts)
          .parquet(self.path(name)))
 
     def ensure_table(self, name: str) -> None:
@@ -123,7 +154,7 @@ class TableStore:
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``rows``."""
         _, parts = LAYOUT[name]
-        (self._conform(name, rows).write.mode("overwrite")
+        (self._marked(name, rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(self.path(name)))
 
@@ -171,16 +202,14 @@ class TableStore:
         the table, rewriting only the partitions that lose some."""
         if not self.exists(name):
             return
-        schema, parts = LAYOUT[name]
-        marks = row_fingerprint(schema.names)
-        gone = self._conform(name, rows).select(*marks).distinct().persist()
-        stored = self.read(name).select("*", *marks)
+        _, parts = LAYOUT[name]
+        key = list(FINGERPRINT)
+        gone = self._marked(name, rows).select(*key).distinct().persist()
         try:
-            key = gone.columns
-            touched = stored.join(gone, key, "left_semi").select(*parts).distinct()
+            touched = self._stored_marks(name).join(gone, key, "left_semi").select(*parts).distinct()
             slices = [tuple(r) if len(parts) > 1 else r[0] for r in touched.collect()]
             if slices:
-                kept = stored.join(touched, parts, "left_semi").join(gone, key, "left_anti").drop(*key)
+                kept = self._marked(name, self.read(name).join(touched, parts, "left_semi")).join(gone, key, "left_anti")
                 self.replace_slices(name, kept, slices)
         finally:
             gone.unpersist()

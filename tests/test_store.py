@@ -133,3 +133,24 @@ def test_write_table_modes_and_ensure_table(spark, scratch_dir):
     assert s.read("box_score_lines").count() == 2
     s.write_table("box_score_lines", batch, mode="overwrite")
     assert s.read("box_score_lines").count() == 1
+
+
+def test_appends_find_stored_rows_by_fingerprint_alone(spark, scratch_dir):
+    """Nulls, repeated rows, other partitions and rows that differ in one column."""
+    s = store(spark, scratch_dir)
+    rows = []
+    for game in range(1, 30):
+        line(rows, f"E202{game % 3}_{game:03d}", points=None if game % 4 else game, assists=None if game % 4 == 0 else game)
+    lines = spark.createDataFrame(rows, BOX_SCORE_LINES)
+    known, whole = set(), lines.union(lines.where("points is null"))
+    for part in ("season_code = 'E2020'", "points is null", "true", "true"):
+        batch = whole.where(part)
+        s.append_distinct("box_score_lines", batch)
+        known |= set(map(tuple, batch.collect()))
+        stored = list(map(tuple, s.read("box_score_lines").collect()))
+        assert len(stored) == len(known) and set(stored) == known
+    s.remove_rows("box_score_lines", lines.where("points is null"))
+    assert s.read("box_score_lines").exceptAll(lines.where("points is not null")).count() == 0
+    s.append_distinct("box_score_lines", lines)
+    assert s.read("box_score_lines").count() == len(rows)
+    assert s.read("box_score_lines").columns == BOX_SCORE_LINES.names
