@@ -37,9 +37,44 @@ FINAL_FOUR_GAMES = 4
 FAILURE_REASONS = ["not_json", "bad_header", "no_context", "bad_comparison", "bad_boxscore"]
 
 
+def decode(rows: DataFrame) -> DataFrame:
+    """Log rows with what the ingest's rules need to know of their bodies."""
+    api = F.col("api")
+    parsed = rows.withColumn("v", parse_body("body"))
+    v = F.col("v")
+    parsed = parsed.withColumn("is_object", is_object(v))
+    parsed = parsed.withColumn("obj", F.when(api.isin("Header", "Comparison"), as_object(v)))
+    parsed = with_box_analysis(parsed, is_box=api == "Boxscore")
+    obj = F.col("obj")
+    is_header = api == "Header"
+    valid = F.coalesce(is_header & header_valid(v, obj), F.lit(False))
+    return parsed.select(
+        "response_id", *GAME_KEY, "attempt", "api", "url", "status_code", "body",
+        "fetched_at",
+        v.isNotNull().alias("is_json"),
+        "is_object",
+        obj,
+        valid.alias("header_valid"),
+        F.when(is_header, field(obj, "Phase")).alias("raw_phase"),
+        F.when(valid, header_label(obj)).alias("label"),
+        F.when(valid, header_round(obj)).alias("header_round"),
+        "box")
+
+
+def response_marks(log: DataFrame) -> DataFrame:
+    """Every response without its body but with what the rules found in it.
+
+    A log of marks answers all questions about attempts, failures, phases and the
+    cut-off at a small part of the log's size; it can't be flattened."""
+    rows = decode(log.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields]))
+    return rows.drop("body", "obj").withColumn("box", F.struct(F.col("box.error").alias("error")))
+
+
 class ResponseLog:
     """The response log of one or more ingest runs and their parameters.
 
+    ``responses`` is the log itself or its :func:`response_marks`.
+
     ``seasons`` restricts the log to those season codes and ``start_code``
     ignores games below an explicit first game code.  ``keep_decoded`` holds
     decoded rows until :meth:`unpersist`, so that bodies are decoded once; a
@@ -49,7 +84,9 @@ class ResponseLog:
     def __init__(self, responses: DataFrame, runs: DataFrame,
                  seasons: list[str] | None = None, start_code: int | None = None,
                  keep_decoded: bool = True):
-        log = responses.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields])
+        log = responses
+        if "is_json" not in log.columns:
+            log = log.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields])
         run_cols = runs.select(*[F.col(f.name).cast(f.dataType) for f in RUNS.fields])
         if seasons:
             log = log.where(F.col("season_code").isin(list(seasons)))
@@ -91,27 +128,7 @@ class ResponseLog:
         # One shuffle of body-carrying rows (accepted attempts only), then
         # every body is decoded in parallel after it.
         rows = att.clustered(att.accepted_rows(self.log, self.games), GAME_KEY)
-        api = F.col("api")
-        parsed = rows.withColumn("v", parse_body("body"))
-        v = F.col("v")
-        parsed = parsed.withColumn("is_object", is_object(v))
-        parsed = parsed.withColumn("obj", F.when(api.isin("Header", "Comparison"), as_object(v)))
-        parsed = with_box_analysis(parsed, is_box=api == "Boxscore")
-        obj = F.col("obj")
-        is_header = api == "Header"
-        valid = F.coalesce(is_header & header_valid(v, obj), F.lit(False))
-        decoded = parsed.select(
-            "response_id", *GAME_KEY, "attempt", "api", "url", "status_code", "body",
-            "fetched_at",
-            v.isNotNull().alias("is_json"),
-            "is_object",
-            obj,
-            valid.alias("header_valid"),
-            F.when(is_header, field(obj, "Phase")).alias("raw_phase"),
-            F.when(valid, header_label(obj)).alias("label"),
-            F.when(valid, header_round(obj)).alias("header_round"),
-            "box")
-        return decoded
+        return decode(rows) if "body" in rows.columns else rows
 
     @cached_property
     def detail(self) -> DataFrame:
