@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.text import distinct, mix, shingles, slices, words
+from courtside.llm.text import distinct, mix, shingles, slices, small_batches, words
 from courtside.operators.components import connected_components
 from courtside.session import checkpoint_root, scratch_path, ship_package
 
@@ -35,8 +35,8 @@ BANDS, BAND_ROWS = 24, 6
 LEADERS = 8
 #: Members of a bucket in one block; a task compares two blocks.
 BLOCK = 1000
-#: Shingles that a block may hold, and that a task compares or reads at a time.
-BLOCK_SHINGLES, TASK_SHINGLES = 1 << 20, 1 << 20
+#: Shingles that a task compares at a time.
+TASK_SHINGLES = 1 << 20
 #: Slots that blocks compare first; pairs that agree too little there are dropped.
 FIRST_SLOTS = 36
 _FREE = np.uint64(2**64 - 1)
@@ -207,8 +207,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body")).where("doc is not null")
     kind = docs.schema["doc"].dataType.simpleString()
     path = scratch_path(spark, "signatures")
-    docs.mapInArrow(signer(width), f"doc {kind}, n_shingles long, set_a long, set_b long, "
-                                   "buckets array<long>, marks binary").write.parquet(path)
+    made = docs.mapInArrow(signer(width), f"doc {kind}, n_shingles long, set_a long, set_b long, "
+                                          "buckets array<long>, marks binary")
+    with small_batches(spark):
+        made.write.parquet(path)
     signed = spark.read.parquet(path)
 
     same = ["n_shingles", "set_a", "set_b"]
@@ -231,7 +233,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         pairs = pairs.join(bodies.select(F.col("doc").alias(end), F.col("body").alias(f"{end}_body"),
                                          F.col("marks").alias(f"{end}_marks")), end)
     links = (pairs.select("hi", "lo", "hi_body", "lo_body", "hi_marks", "lo_marks")
-             .mapInArrow(checker(width, percent), f"hi {kind}, lo {kind}").checkpoint())
+             .mapInArrow(checker(width, percent), f"hi {kind}, lo {kind}"))
+    with small_batches(spark):
+        links = links.checkpoint()
     parts = connected_components(links, "hi", "lo")
 
     rest = (open_rows.join(leaders.withColumnRenamed("leader", "doc"), ["bucket", "doc"], "left_anti")

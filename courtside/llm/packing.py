@@ -26,8 +26,8 @@ from courtside.session import scratch_path, ship_package
 SEQUENCE = 1024
 #: Lengths are counted in classes of so many tokens.
 GRAIN = 8
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Distinct words whose ids a worker remembers, and their greatest length.
+REMEMBERED, MEMORABLE = 100_000, 32
 #: White space with the word after it.  A text's ids are those of these parts in a row,
 #: as the vocabulary's own split never joins a character to white space behind it.
 PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -39,13 +39,13 @@ def encode(tokenizer, texts: list[str], known: dict[str, bytes]) -> Iterator[byt
     for text in texts:
         parts = PART.findall(text)
         new = list({p for p in parts if p not in known})
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(parts))
-            for part, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[part] = np.array(got.ids, "<u4").tobytes()
-        yield b"".join([known[p] for p in parts])
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = list(set(parts))
+        made = {part: np.array(got.ids, "<u4").tobytes()
+                for part, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))} if new else {}
+        yield b"".join([made[p] if p in made else known[p] for p in parts])
+        known.update((part, ids) for part, ids in made.items() if len(part) <= MEMORABLE)
 
 
 def knapsack(worth: np.ndarray) -> np.ndarray:

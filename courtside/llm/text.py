@@ -9,12 +9,13 @@ that is larger, by the longest text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 19
@@ -55,6 +56,21 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Hand Python workers at most ``size`` of rows at a time in the jobs run inside.
+
+    Rows that hold whole texts, several at once, would otherwise meet in batches
+    that exist in the JVM and in Python at the same time."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Texts(NamedTuple):
     """A slice of rows ``first`` to ``last``: their bytes and where each text starts."""
     first: int

@@ -228,3 +228,15 @@ def test_backoff_scores_equal_plain_counts(docs):
     got = {r.doc_id: r.log_score for r in backoff_scores(docs).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-6 * (1 + abs(expected[k])) for k in got)
+
+
+def test_an_odd_credential_does_not_make_identifiers_secrets(spark):
+    """Credentials made up for the test: random ones, and one weak password."""
+    rng = random.Random(8)
+    letters = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(letters, k=24)) for _ in range(40)]
+    rows = [(k, f"token={x}") for k, x in enumerate([*keys[:20], "changeme-changeme-changeme1"])]
+    rows += [(-1, "order-number-2024-000017"), (-2, "123e4567-e89b-12d3-a456-426614174000"), (-3, " ".join(keys[20:]))]
+    found = {r.doc_id: len(r.spans) for r in secret_spans(
+        spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).where("doc_id < 0").collect()}
+    assert found[-1] == found[-2] == 0 and found[-3] > 12
