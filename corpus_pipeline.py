@@ -19,20 +19,29 @@ from courtside.session import scratch_path
 from courtside.sources.tables import read_table
 
 
+def _out_of_the_way(docs: DataFrame) -> DataFrame:
+    """The documents with neutral names for all columns but the text, so that none clashes with an operator's own."""
+    return docs.toDF(*[c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the newest policy of quality rules keeps."""
-    return apply_policy(rule_ledger(docs), "v2").where("kept").select(*docs.columns)
+    rows = _out_of_the_way(docs)
+    return apply_policy(rule_ledger(rows), "v2").where("kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.train(labels, docs)
-    return toxicity.score(docs, model, docs.columns).where("score < 0.5").select(*docs.columns)
+    rows = _out_of_the_way(docs)
+    return toxicity.score(rows, model, rows.columns).where("score < 0.5").select(*rows.columns).toDF(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates; documents without an id all stay."""
+    """One document of every group of near-duplicates; documents without an id all stay.
+
+    Ids are expected to be unique: of rows that share one, a single row stays."""
     copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(*docs.columns)
     return named.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
