@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from courtside import jobs
 from courtside.operators.models import player_impact_ratings
 from courtside.schemas import BOX_SCORE_LINES, GAME_HEADERS
+from courtside.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -52,3 +55,20 @@ def test_impact_ratings_recover_the_stronger_player(spark):
         spark.createDataFrame(lines, BOX_SCORE_LINES),
         spark.createDataFrame(headers, GAME_HEADERS), reg_param=0.01).collect()}
     assert out["P1"] > out["P2"] + 10
+
+
+def test_impact_ratings_do_not_depend_on_other_seasons(spark):
+    path = os.path.join(data_root(), "sf0.001")
+    lines = read_table(spark, path, "box_score_lines").where("season_code = 'E2024'")
+    headers = read_table(spark, path, "game_headers").where("season_code = 'E2024'")
+
+    def copied(table):
+        other = table.withColumn("season_code", F.lit("E1999")).withColumn("game_id", F.concat(F.lit("E1999_"), "game_id"))
+        return table.unionByName(other)
+
+    def ratings(lines, headers):
+        return {r.player_id: round(r.impact, 9) for r in player_impact_ratings(lines, headers)
+                .where("season_code = 'E2024'").collect()}
+
+    alone = ratings(lines, headers)
+    assert len(alone) > 20 and ratings(copied(lines), copied(headers)) == alone
