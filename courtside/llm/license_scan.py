@@ -9,6 +9,7 @@ licence file.  Only Spark's own functions are used.
 from __future__ import annotations
 
 import math
+import re
 from importlib.resources import files as resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,24 @@ MENTION = "(?i)licen[cs]|copyright|public domain|redistribution and use|permissi
 STATED = (r"(?i)licen[cs]ed under|(released|distributed|available) under|licen[cs]e-identifier|under the terms of"
           "|to the terms of|redistribution and use|permission is hereby granted|all rights reserved|public domain")
 SPDX = r"(?i)SPDX-License-Identifier:[\s(]*([A-Za-z0-9.-]+?)(-only|-or-later|\+)?(?![A-Za-z0-9.+-])"
+#: Numbers that a notice gives as a licence's version or number of clauses.
+VERSIONS = [r"(?i)(?:version|licen[cs]e|GPL|MPL|Apache|CC0|BY(?:-[A-Z]{2})*|International|Attribution[a-z-]*)"
+            r"[\s,v-]*([0-9]+(?:\.[0-9]+)?)(?![0-9])", r"(?i)([0-9])-clause"]
+#: A sentence that says what a licence is not, and the length up to which a notice counts as one.
+DENIED, SENTENCE = r"(?i)\b(do|does|is|are|was|were|will|may|must) not\b|n't\b|\b(never|no longer|cannot)\b", 300
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 LEAST = 0.6
 
 
+def _right_version(part, license, templates: dict[str, list[str]]):
+    """Whether a notice that names versions names that of the licence, as in Apache-2.0 or BSD-3-Clause."""
+    named = F.concat(*[F.regexp_extract_all(part, F.lit(pattern), F.lit(1)) for pattern in VERSIONS])
+    own = {name: re.search(r"[0-9]+(\.[0-9]+)?", name.removeprefix("CC0")) for name in templates}
+    accepted = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for name, found in own.items()
+                              if found for x in (name, [found[0], found[0].removesuffix(".0")])))
+    return (F.size(named) == 0) | accepted[license].isNull() | F.arrays_overlap(named, accepted[license])
+
+
 def _terms(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -83,6 +98,8 @@ def file_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     A file's licence is that of its most similar part, if the cosine is at least
     ``least``; ties go to the first name.  An SPDX identifier counts as a cosine of 1.
     ``inherited_from`` is the folder whose licence file gave it, null for a file's own.
+    A notice that names a version is no match for other versions of its licence, and a
+    sentence that denies a licence states none.
     A file that states an unknown licence has nulls and inherits nothing, and an unknown
     licence file hides those above it.  Null texts are empty, rows without a path are
     left out, a repeated path gives one row.
@@ -91,7 +108,7 @@ def file_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     files = files.select("path", "text").where("path is not null")
     cuts = [F.array("text"), F.split("text", r"\n[^\p{L}\p{N}\n]*\n"), F.split("text", "\n"), F.split("text", r"\n|(?<=[.;])\s+")]
     parts = files.where(F.col("text").rlike(MENTION)).select("path", F.explode(F.array_distinct(F.filter(
-        F.concat(*cuts), lambda x: x.rlike(MENTION)))).alias("part")).withColumn("line", F.sha2("part", 256))
+        F.concat(*cuts), lambda x: x.rlike(MENTION) & ~((F.length(x) < SENTENCE) & x.rlike(DENIED))))).alias("part")).withColumn("line", F.sha2("part", 256))
     weights = template_weights(spark, templates)
     unseen = float(math.log(1 + len(templates)) + 1)
     notices = parts.select("line", "part").dropDuplicates(["line"])
@@ -108,6 +125,8 @@ def file_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     named = notices.select("line", known[F.lower(F.regexp_extract("part", SPDX, 1))].alias("license"),
                            F.lit(1.0).alias("score")).where("license is not null")
     unnamed = notices.where(F.col("part").rlike("(?i)SPDX-License-Identifier:")).select("line")
+    likeness = (likeness.join(notices, "line").where(_right_version(F.col("part"), F.col("license"), templates))
+                .select("line", "license", "score"))
     best = likeness.join(unnamed, "line", "left_anti").union(named).groupBy("line").agg(
         F.min(F.struct((-F.col("score")).alias("cost"), "license")).alias("best"))
     own = (parts.select("path", "line", F.col("part").rlike(STATED).alias("stated")).join(best, "line", "left")

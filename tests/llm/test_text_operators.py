@@ -174,6 +174,20 @@ def test_licences_are_known_by_texts_headers_and_identifiers(spark):
     assert got == {path: license for path, (_, license) in texts.items()}
 
 
+def test_other_versions_and_denials_are_no_known_licence(spark):
+    texts = {
+        "Licensed under the Apache License, Version 1.1": None, "Licensed under CC BY-NC 3.0": None,
+        "Released under the BSD 2-Clause License": None, "Licensed under the GNU GPL, version 1": None,
+        "Licensed under the Mozilla Public License, version 1.1": None,
+        "We do not accept code released under the MIT License.": None,
+        "Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under GPLv2": "GPL-2.0", "Released under the BSD 3-Clause License": "BSD-3-Clause"}
+    texts |= {forms[-1]: license for license, forms in TEMPLATES.items() if len(forms[-1]) > 1000}
+    rows = [(f"{k}/file", text) for k, text in enumerate(texts)]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [got[path] for path, _ in rows] == list(texts.values())
+
+
 def test_backoff_scores_equal_a_plain_version(spark):
     texts = {1: "a b a b", 2: "a b c", 3: "b c d"}
     got = {r.doc_id: r.log_score for r in backoff_scores(
