@@ -144,6 +144,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         vocabulary = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; more threads would keep memory of their own in the worker.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary.value)
