@@ -76,9 +76,11 @@ def season_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 def failure_log(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Failed requests of accepted attempts within the cut-off, with reasons; also
     written as one list of lines per run and season."""
-    log = response_log(spark, folder)
-    _store(spark, store_root, "failures").write_failure_lines(log.failure_log(), log.runs)
-    return log.failure_log()
+    log, store = response_log(spark, folder), _store(spark, store_root, "failures")
+    store.write_table("failure_log", log.failure_log(), "overwrite")
+    failures = store.read("failure_log")
+    store.write_failure_lines(failures, log.runs)
+    return failures
 
 
 def failure_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.rows import row_fingerprint
-from courtside.functions.scalars import REGULAR_SEASON
+from courtside.operators.relational import in_phase
 from courtside.operators.season_stats import NEEDED, SEASON_KEY, averages_of, display_order, season_sums
 from courtside.schemas import SEASON_STAT_METRICS
 
@@ -43,8 +43,7 @@ def season_stats_history(by_run: DataFrame) -> DataFrame:
     A line counts from the first run that gives it.  Sums of the lines that a run
     adds are small, and their running totals give the averages after every run."""
     columns = [c for c in by_run.columns if c != "run_stamp"]
-    regular = by_run.where(F.col("phase") == REGULAR_SEASON)
-    keyed = regular.select("run_stamp", *NEEDED, *row_fingerprint(columns))
+    keyed = in_phase(by_run).select("run_stamp", *NEEDED, *row_fingerprint(columns))
     first = keyed.groupBy(*[c for c in keyed.columns if c != "run_stamp"]).agg(F.min("run_stamp").alias("run_stamp"))
     key = [*SEASON_KEY, "run_stamp"]
     added = first.groupBy(*key).agg(display_order().alias("name"), *season_sums())

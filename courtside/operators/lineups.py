@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.scalars import strip_blanks
+from courtside.operators.relational import union_batches
 
 GAME = ["season_code", "team_id", "game_id"]
 TEAM = ["season_code", "team_id"]
@@ -39,8 +40,5 @@ def starting_groups(lines: DataFrame, least_share: float = 0.5, most: int = 5) -
                 .select(*GAME, F.concat("players", F.array("player")).alias("players")))
         good = frequent(sets)
         found.append(good.withColumn("size", F.lit(size)))
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out.select(*TEAM, "players", "size", "games", "team_games",
+    return union_batches(*found).select(*TEAM, "players", "size", "games", "team_games",
                       (F.col("games") / F.col("team_games")).alias("share"))

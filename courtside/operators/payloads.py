@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.payload import (OBJECT, field, flag_field, has_key, integer_field,
                                          variant_as)
-from courtside.functions.scalars import (integer_text, matchup, phase_label,
+from courtside.functions.scalars import (compact_date, integer_text, matchup, phase_label,
                                          played_minutes, strip_blanks)
 from courtside.schemas import (COMPARISON_FIELDS, EXTRA_TIME_COLUMNS, HEADER_FIELDS,
                                PLAYER_REQUIRED_KEYS, PLAYER_STAT_FIELDS)
@@ -44,10 +44,9 @@ def header_round(obj: Column) -> Column:
 
 
 def header_valid(v: Column, obj: Column) -> Column:
-    date_parts = F.size(F.split(field(obj, "Date"), "/", -1))
     return (obj.isNotNull()
             & header_round(obj).isNotNull()
-            & _is_json_string(v, "Date") & F.coalesce(date_parts >= 3, F.lit(False))
+            & _is_json_string(v, "Date") & compact_date(field(obj, "Date")).isNotNull()
             & _is_json_string(v, "Phase"))
 
 

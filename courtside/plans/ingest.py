@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.rows import null_safe_subtract, row_fingerprint
 from courtside.functions.scalars import season_of_date
+from courtside.operators.relational import union_batches
 from courtside.operators.stored import resume_points
 from courtside.plans.response_log import ResponseLog
 from courtside.sources.store import TableStore
@@ -132,9 +133,7 @@ def stored_vs_log(log: ResponseLog, stored: dict[str, DataFrame]) -> DataFrame:
         sides += [rows.select(F.lit(name).alias("table_name"), "game_id", F.lit(side).alias("side"),
                               *row_fingerprint(new.columns))
                   for side, rows in ((1, old), (2, new))]
-    marks = sides[0]
-    for side in sides[1:]:
-        marks = marks.union(side)
+    marks = union_batches(*sides)
     key = ["table_name", "game_id"]
     rows = marks.groupBy(*[c for c in marks.columns if c != "side"]).agg(F.bit_or("side").alias("held"))
     counts = rows.groupBy(*key).agg(

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.scalars import REGULAR_SEASON, game_code_of
+from courtside.functions.scalars import game_code_of
+from courtside.operators.relational import in_phase
 from courtside.operators.season_stats import SEASON_KEY, averages_of, season_sums
 from courtside.sources.store import TableStore
 
@@ -45,7 +46,7 @@ class SeasonSums:
         weight = F.col(sign) if sign else F.lit(1)
         # Of every name in a game, the number of lines that carry it.
         name = F.struct(F.coalesce(game_code_of("game_id"), F.lit(2**62)).alias("code"), F.col("player").alias("name"))
-        rows = lines.where(F.col("phase") == REGULAR_SEASON).withColumn("name", F.when(F.col("player").isNotNull(), name))
+        rows = in_phase(lines).withColumn("name", F.when(F.col("player").isNotNull(), name))
         (rows.groupBy(*SEASON_KEY, "name").agg(*season_sums(sign), F.sum(weight).cast("long").alias("named"))
          .withColumn("bucket", F.pmod(F.xxhash64("player_id"), F.lit(self.buckets)).cast("int"))
          .withColumn("change", F.lit(change))

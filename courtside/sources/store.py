@@ -140,7 +140,7 @@ class TableStore:
             self.append_distinct(name, df)
             return
         _, parts = LAYOUT[name]
-        (self._marked(name, df).write.mode(mode).partitionBy(*parts)
+        (self._marked(name, df).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*parts)
          .parquet(self.path(name)))
 
     def ensure_table(self, name: str) -> None:

@@ -33,10 +33,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``folder`` holds table ``name`` (Hadoop file systems included)."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
