@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.text import distinct, mix, shingles, slices, small_batches, words
+from courtside.llm.text import bound_batches, distinct, mix, shingles, slices, words
 from courtside.operators.components import connected_components
 from courtside.session import checkpoint_root, scratch_path, ship_package
 
@@ -36,7 +36,7 @@ LEADERS = 8
 #: Members of a bucket in one block; a task compares two blocks.
 BLOCK = 1000
 #: Shingles that a task compares at a time.
-TASK_SHINGLES = 1 << 20
+TASK_SHINGLES = 1 << 18
 #: Slots that blocks compare first; pairs that agree too little there are dropped.
 FIRST_SLOTS = 36
 _FREE = np.uint64(2**64 - 1)
@@ -140,7 +140,7 @@ def checker(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             sizes = sum(pc.fill_null(pc.binary_length(whole.column(k)), 0).to_numpy().astype(np.int64) for k in (2, 3))
-            for first, last in portions(sizes, 4 * TASK_SHINGLES):
+            for first, last in portions(sizes, 16 * TASK_SHINGLES):
                 batch = whole.slice(first, last - first)
                 agree = (_marks(batch.column(4)) == _marks(batch.column(5))).sum(axis=1) >= least
                 batch = batch.filter(pa.array(agree))
@@ -204,13 +204,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
+    bound_batches(spark)
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body")).where("doc is not null")
     kind = docs.schema["doc"].dataType.simpleString()
     path = scratch_path(spark, "signatures")
-    made = docs.mapInArrow(signer(width), f"doc {kind}, n_shingles long, set_a long, set_b long, "
-                                          "buckets array<long>, marks binary")
-    with small_batches(spark):
-        made.write.parquet(path)
+    docs.mapInArrow(signer(width), f"doc {kind}, n_shingles long, set_a long, set_b long, "
+                                   "buckets array<long>, marks binary").write.parquet(path)
     signed = spark.read.parquet(path)
 
     same = ["n_shingles", "set_a", "set_b"]
@@ -233,9 +232,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         pairs = pairs.join(bodies.select(F.col("doc").alias(end), F.col("body").alias(f"{end}_body"),
                                          F.col("marks").alias(f"{end}_marks")), end)
     links = (pairs.select("hi", "lo", "hi_body", "lo_body", "hi_marks", "lo_marks")
-             .mapInArrow(checker(width, percent), f"hi {kind}, lo {kind}"))
-    with small_batches(spark):
-        links = links.checkpoint()
+             .mapInArrow(checker(width, percent), f"hi {kind}, lo {kind}").checkpoint())
     parts = connected_components(links, "hi", "lo")
 
     rest = (open_rows.join(leaders.withColumnRenamed("leader", "doc"), ["bucket", "doc"], "left_anti")

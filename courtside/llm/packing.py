@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.text import bound_batches
 from courtside.session import scratch_path, ship_package
 
 SEQUENCE = 1024
@@ -140,6 +141,7 @@ def places(patterns: np.ndarray, uses: np.ndarray) -> dict[int, np.ndarray]:
 def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Every document's pieces with their class, task (lane) and rank in both."""
     spark = docs.sparkSession
+    bound_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
 

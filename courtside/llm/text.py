@@ -9,7 +9,6 @@ that is larger, by the longest text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -56,19 +55,17 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
-    """Hand Python workers at most ``size`` of rows at a time in the jobs run inside.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-    Rows that hold whole texts, several at once, would otherwise meet in batches
-    that exist in the JVM and in Python at the same time."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Have Python workers handed at most ``size`` bytes of rows at a time, unless the session says otherwise.
+
+    A batch exists several times, in the JVM's own buffers and in the worker, and
+    the JVM keeps buffers of the greatest size it ever needed."""
+    default = spark.conf.get(BATCH_SETTING)
+    if default.endswith("b") and int(default[:-1]) > size:
+        spark.conf.set(BATCH_SETTING, str(size))
 
 
 class Texts(NamedTuple):
@@ -164,6 +161,7 @@ def annotate(docs: DataFrame, keep: list[str], added: list[StructField],
     An added column replaces one of its name.  ``make`` gets the texts of some
     rows, about a slice of them at a time, nulls included.
     """
+    bound_batches(docs.sparkSession)
     names = {f.name for f in added}
     keep = [c for c in keep if c not in names]
 
