@@ -57,6 +57,24 @@ def test_impact_ratings_recover_the_stronger_player(spark):
     assert out["P1"] > out["P2"] + 10
 
 
+def test_impact_ratings_of_a_season_with_very_many_players(spark):
+    # Made-up season: 4,000 games of ten players who play no other one, won and lost by 10 in turn.
+    # A table of all pairs of players would take 12 GB.
+    game, place = F.expr("id div 10"), F.expr("id % 10")
+    lines = spark.range(40_000).select(
+        F.format_string("E2024_%04d", game).alias("game_id"), F.lit("E2024").alias("season_code"),
+        F.col("id").cast("string").alias("player_id"), F.when(place < 5, "ONE").otherwise("TWO").alias("team_id"),
+        F.lit("40:00").alias("minutes"), F.lit(0).alias("plus_minus"), F.lit(1.0).alias("is_playing"))
+    headers = spark.range(4_000).select(
+        F.format_string("E2024_%04d", "id").alias("game_id"), F.lit("ONE").alias("team_id_a"),
+        F.lit("TWO").alias("team_id_b"), F.expr("80 + 20 * (id % 2)").alias("score_a"), F.lit(90).alias("score_b"))
+    out = player_impact_ratings(lines, headers).select("player_id", "impact").collect()
+    assert len(out) == 40_000
+    for r in out:
+        game, place = divmod(int(r.player_id), 10)
+        assert abs(r.impact - (10 if game % 2 else -10) * (1 if place < 5 else -1) / 4010) < 1e-12
+
+
 def test_impact_ratings_do_not_depend_on_other_seasons(spark):
     path = os.path.join(data_root(), "sf0.001")
     lines = read_table(spark, path, "box_score_lines").where("season_code = 'E2024'")
