@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from courtside import jobs
 from courtside.operators.ratings import team_elo_ratings, team_margin_ratings
@@ -99,6 +100,17 @@ def test_ratings_of_two_separate_groups_sum_to_zero_each(spark):
     assert elo_rows["A"].games == 2 and elo_rows["A"].rating > 1500.0
 
 
+def test_margin_ratings_of_a_season_with_very_many_teams(spark):
+    # Made-up season: 20,000 pairs of teams that meet nobody else.  A table of all teams would take 13 GB.
+    headers = spark.range(20_000).select(
+        F.lit("E2024").alias("season_code"), F.format_string("E2024_%05d", "id").alias("game_id"),
+        F.lit(None).cast("date").alias("date"), F.format_string("A%05d", "id").alias("team_id_a"),
+        F.format_string("B%05d", "id").alias("team_id_b"), (F.col("id") % 30 + 80).alias("score_a"), F.lit(80).alias("score_b"))
+    out = team_margin_ratings(headers).select("team_id", "rating").collect()
+    assert len(out) == 40_000
+    assert all(abs(r.rating - (1 if r.team_id[0] == "A" else -1) * (int(r.team_id[1:]) % 30) / 2) < 1e-9 for r in out)
+
+
 def test_components_of_a_long_chain_need_many_rounds(spark):
     # Made-up chain T00-T01-...-T11 in one season, plus a separate pair.
     from courtside.operators.ratings import components
