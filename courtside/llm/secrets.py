@@ -15,6 +15,8 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,8 +37,6 @@ LEAST_ASSIGNED = 6
 #: Tokens that the automata score.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile("[0-9]")
-#: Characters of a credential that its format is learned from; longer ones count with their beginning.
-LEARNED = 200
 #: Share of a kind's credentials, by pattern of classes, that are too unlikely to tell its format.
 #: So a few odd ones, such as weak passwords, don't make ordinary identifiers look like secrets.
 UNTYPICAL = 0.1
@@ -85,27 +85,36 @@ class Automaton(NamedTuple):
         return -math.inf if end is None else (total + end[0]) / (len(token) + 1)
 
 
+def longer(name: bytes, c: str) -> bytes:
+    """The short name of a beginning, from the name of the one without its last character ``c``."""
+    return blake2b(name + c.encode(), digest_size=16).digest()
+
+
+def continuations(plain: str) -> Iterator[tuple[bytes, str]]:
+    """Each beginning's name and the class after it, "" for the end."""
+    return zip(accumulate(plain, longer, initial=b""), [*plain, ""])
+
+
 def infer(strings: list[str]) -> Automaton:
     """The automaton of a few strings."""
-    tree: dict[str, Counter] = defaultdict(Counter)
+    tree: dict[bytes, Counter] = defaultdict(Counter)
     for text in strings:
-        text = "".join(PLAIN[c] for c in text)
-        for n in range(len(text) + 1):
-            tree[text[:n]][text[n:n + 1]] += 1
+        for name, c in continuations("".join(PLAIN[c] for c in text)):
+            tree[name][c] += 1
     automaton = merge_states(tree, Counter())
     return automaton._replace(least=min(automaton.likelihood(x) for x in strings))
 
 
-def merge_states(tree: dict[str, Counter], common: Counter, alpha: float = 0.05) -> Automaton:
+def merge_states(tree: dict[bytes, Counter], common: Counter, alpha: float = 0.05) -> Automaton:
     """Merge a prefix tree's states while a Hoeffding bound finds them alike.
 
-    ``tree`` counts the classes after each beginning, "" for the end.  Beginnings that it
+    ``tree`` counts the classes after each beginning, "" for the end, by :func:`longer` names.  Beginnings that it
     lacks go on in one state with the counts ``common``."""
     names = sorted(tree)
     place, rest = {name: k for k, name in enumerate(names)}, len(names)
     counts = [Counter({CLASS_OF[c][0] if c else END: n for c, n in after.items()})
               for after in [*(tree[name] for name in names), common]]
-    nexts = [{CLASS_OF[c][0]: place.get(name + c, rest) for c in tree[name] if c} for name in names]
+    nexts = [{CLASS_OF[c][0]: place.get(longer(name, c), rest) for c in tree[name] if c} for name in names]
     nexts.append({k: rest for k in counts[rest] if k != END})
     bound = math.sqrt(0.5 * math.log(2 / alpha))
 
@@ -155,8 +164,8 @@ def learn_formats(docs: DataFrame, text: str = "text") -> list[Automaton]:
     matches = docs.select(F.col(text).alias("text")).where(
         F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}")).select(
         F.explode(F.regexp_extract_all("text", F.lit(
-            r"(?i)((?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{6,%d}"
-            r"|AKIA[A-Z0-9]{16,%d})" % (LEARNED, LEARNED)), F.lit(1))).alias("match")).distinct()
+            r"(?i)((?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{6,}"
+            r"|AKIA[A-Z0-9]{16,})"), F.lit(1))).alias("match")).distinct()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +182,18 @@ def learn_formats(docs: DataFrame, text: str = "text") -> list[Automaton]:
     sizes = {r.kind: r.n for r in plain.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
     if not sizes:
         return []
-    after = plain.select("kind", "plain", "n", F.explode(F.expr("sequence(0, length(plain))")).alias("at")).select(
-        "kind", F.expr("left(plain, at)").alias("begun"), F.expr("substring(plain, at + 1, 1)").alias("next"), "n")
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, text, n in zip(*(c.to_pylist() for c in batch.columns)):
+                steps = continuations(text)
+                while some := list(islice(steps, 10_000)):
+                    names, nexts = zip(*some)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([kind] * len(some), pa.int32()), pa.array(names, pa.binary()), pa.array(nexts, pa.string()),
+                         pa.array([n] * len(some), pa.int64())], names=["kind", "begun", "next", "n"])
+
+    after = plain.select("kind", "plain", "n").mapInArrow(go_on, "kind int, begun binary, next string, n long")
     classes = ["", *(chars[0] for chars, _ in CLASSES)]
     sums = [F.sum(F.when(F.col("next") == c, F.col("n")).otherwise(0)).alias(f"n{k}") for k, c in enumerate(classes)]
     least = F.create_map(*(F.lit(x) for kind, n in sizes.items() for x in (kind, n / RARE)))
@@ -183,9 +202,9 @@ def learn_formats(docs: DataFrame, text: str = "text") -> list[Automaton]:
         return Counter({c: row[f"n{k}"] for k, c in enumerate(classes) if row[f"n{k}"]})
 
     common = {r.kind: counter(r) for r in after.groupBy("kind").agg(*sums).collect()}
-    trees: dict[int, dict[str, Counter]] = defaultdict(dict)
+    trees: dict[int, dict[bytes, Counter]] = defaultdict(dict)
     for row in after.groupBy("kind", "begun").agg(F.sum("n").alias("n"), *sums).where(F.col("n") >= least[F.col("kind")]).collect():
-        trees[row.kind][row.begun] = counter(row)
+        trees[row.kind][bytes(row.begun)] = counter(row)
     formats = {kind: merge_states(trees[kind], common[kind]) for kind in sorted(sizes)}
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

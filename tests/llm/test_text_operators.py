@@ -115,6 +115,16 @@ def test_formats_come_from_all_credentials(spark):
     assert [tuple(s) for s in got.spans] == [("format", 4, 24)]
 
 
+def test_formats_come_from_whole_credentials(spark):
+    """Credentials made up for the test: 150 times a letter and a digit, then capitals."""
+    rng = random.Random(6)
+    keys = ["".join(rng.choice("ghijkl") + rng.choice("0123456789") for _ in range(150)) + "".join(rng.choices("QRSTUV", k=20))
+            for _ in range(60)]
+    rows = [(k, f"password={x}") for k, x in enumerate(keys[1:])] + [(-1, f"see {keys[0]} there")]
+    got = secret_spans(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).where("doc_id = -1").first()
+    assert [tuple(s) for s in got.spans] == [("format", 4, 324)]
+
+
 def test_piece_ids_give_the_text_back_from_any_chunks(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
