@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from courtside.plans.response_log import ResponseLog
@@ -195,3 +197,15 @@ def test_result_does_not_depend_on_row_order_or_partitioning(spark):
     shuffled = responses.repartition(7).orderBy(F.rand(3))
     two = ResponseLog(shuffled, runs).box_score_lines().collect()
     assert sorted(one) == sorted(two)
+
+
+def test_a_kept_log_takes_no_memory_and_leaves_no_files(spark):
+    log = log_of(spark, LogBuilder().game(1).game(2))
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    lines = log.persist_detail().box_score_lines(publish_only=True)
+    files = [f.removeprefix("file:") for f in lines.inputFiles()]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    kept = {tuple(r) for r in lines.collect()}
+    log.unpersist()
+    assert files and not any(os.path.exists(f) for f in files)
+    assert kept == {tuple(r) for r in log.box_score_lines(publish_only=True).collect()}
