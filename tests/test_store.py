@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from courtside.plans.ingest import INGEST_STEPS, ingest, rebuild
 from courtside.plans.refresh import refresh_season_stats, remove_duplicates
 from courtside.plans.response_log import ResponseLog
-from courtside.schemas import BOX_SCORE_LINES, PLAYER_SEASON_STATS
+from courtside.schemas import BOX_SCORE_LINES, FAILURE_LOG, PLAYER_SEASON_STATS
 from courtside.sources.store import TableStore
 from tests.builders import LogBuilder, header
 from tests.test_season_stats import line, stats_row
@@ -154,3 +155,13 @@ def test_appends_find_stored_rows_by_fingerprint_alone(spark, scratch_dir):
     s.append_distinct("box_score_lines", lines)
     assert s.read("box_score_lines").count() == len(rows)
     assert s.read("box_score_lines").columns == BOX_SCORE_LINES.names
+
+
+def test_side_files_of_many_runs_are_written_by_several_tasks(spark, scratch_dir):
+    s = store(spark, scratch_dir)
+    runs = spark.createDataFrame([(f"R{i}", "E2024") for i in range(40)], "run_stamp string, season_code string")
+    failures = spark.createDataFrame([("R1", "E2024", 1, "Header", "u", 404, "not_json")], FAILURE_LOG)
+    s.write_failure_lines(failures, runs)
+    files = spark.read.text(s.path("failure_lines")).inputFiles()
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
