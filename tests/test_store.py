@@ -165,3 +165,26 @@ def test_side_files_of_many_runs_are_written_by_several_tasks(spark, scratch_dir
     files = spark.read.text(s.path("failure_lines")).inputFiles()
     assert len(files) == 40
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_duplicates_are_removed_without_gathering_a_season_in_one_task(spark, scratch_dir, monkeypatch):
+    s = store(spark, scratch_dir)
+    rows = []
+    for points in (10, 10, 12):
+        line(rows, "E2024_001", points=points)
+    line(rows, "E2023_001", points=10)
+    s.replace_partitions("box_score_lines", spark.createDataFrame(rows, BOX_SCORE_LINES))
+    plans, replace = [], s.replace_partitions
+
+    def watched(name, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(name, df)
+
+    monkeypatch.setattr(s, "replace_partitions", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        remove_duplicates(s, "box_score_lines")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and not re.search(r"hashpartitioning\(season_code#\d+, \d+\)", plans[0])
+    assert sorted(r.points for r in s.read("box_score_lines").collect()) == [10, 10, 12]
