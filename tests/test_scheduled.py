@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from courtside.plans.ingest import FLAT_TABLES, rebuild, run_ingest, season_starts, stored_vs_log
 from courtside.plans.response_log import ResponseLog
+from courtside.schemas import STORED_TABLES
 from courtside.sources.store import TableStore
 from courtside.sources.tables import read_table
+from tests.builders import LogBuilder
 from tests.conftest import data_root
 
 SEASON = "E2025"
@@ -68,3 +70,16 @@ def test_tables_rebuilt_from_the_log_agree_with_it(spark, scratch_dir):
     assert got["game_headers"] == (1, 1, 0, "differs")
     assert got["team_comparisons"] == (0, 1, 0, "not_stored")
     assert got["box_score_lines"][0] == 0 and got["box_score_lines"][3] == "not_stored"
+
+
+def test_stored_rows_are_not_gathered_by_season_to_compare_them(spark):
+    responses, runs = LogBuilder().game(1).frames(spark)  # made up for the test
+    stored = {name: spark.createDataFrame([], STORED_TABLES[name]) for name in FLAT_TABLES}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = stored_vs_log(ResponseLog(responses, runs), stored)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin [season_code" not in plan
+    assert rows.count() == 3
