@@ -26,9 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.text import bound_batches, distinct, mix, shingles, slices, words
+from courtside.llm.text import distinct, mix, shingles, slices, words
 from courtside.operators.components import connected_components
-from courtside.session import checkpoint_root, scratch_path, ship_package
+from courtside.session import bound_batches, checkpoint_root, scratch_path, ship_package
 
 BANDS, BAND_ROWS = 24, 6
 #: Members of a bucket that are compared with all its others.

@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.text import bound_batches
-from courtside.session import scratch_path, ship_package
+from courtside.session import bound_batches, scratch_path, ship_package
 
 SEQUENCE = 1024
 #: Lengths are counted in classes of so many tokens.

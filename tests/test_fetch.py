@@ -6,7 +6,9 @@ import os
 
 from courtside import jobs
 from courtside.plans.response_log import ResponseLog
+from courtside.sources import fetch
 from courtside.sources.fetch import fetch_responses
+from tests.builders import LogBuilder
 from tests.conftest import data_root
 
 
@@ -56,3 +58,23 @@ def test_fetched_log_feeds_the_ingest(spark):
     fetched = jobs.fetch_responses(spark, folder)
     accepted = ResponseLog(fetched, runs).accepted_attempts().count()
     assert accepted == jobs.accepted_attempts(spark, folder).count()
+
+
+def test_a_game_throttled_for_long_is_replayed_in_parts(spark, monkeypatch):
+    log = LogBuilder()  # made up for the test
+    for attempt in range(1, 6):
+        log.request(7, "Header", None, status=429, attempt=attempt)
+    log.game(7, attempt=6)
+    responses, runs = log.frames(spark)
+    sizes = []
+
+    def watched(grid, *args, **kwargs):
+        sizes.extend(len(r.recorded) for r in grid.select("recorded").collect())
+        return fetch_responses(grid, *args, **kwargs)
+
+    monkeypatch.setattr(fetch, "REPLAYED_TOGETHER", 2)
+    monkeypatch.setattr(fetch, "fetch_responses", watched)
+    key = ["game_code", "api", "attempt", "status_code", "body"]
+    again = fetch.replay_log(responses, runs).select(*key)
+    assert sorted(map(str, again.collect())) == sorted(map(str, responses.select(*key).collect()))
+    assert max(sizes) <= 4
