@@ -209,3 +209,12 @@ def test_a_kept_log_takes_no_memory_and_leaves_no_files(spark):
     log.unpersist()
     assert files and not any(os.path.exists(f) for f in files)
     assert kept == {tuple(r) for r in log.box_score_lines(publish_only=True).collect()}
+
+
+def test_a_log_kept_twice_stays_until_released_twice(spark):
+    log = ResponseLog(*LogBuilder().game(1).frames(spark))  # made up for the test
+    path = log.persist_detail()._detail_path
+    log.persist_detail().unpersist()
+    assert log._detail_path == path and log.headers().count() == 1
+    log.unpersist()
+    assert log._detail_path is None
