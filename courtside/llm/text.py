@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from courtside.session import bound_batches
+
 SLICE_BYTES = 1 << 19
 
 #: Bytes that part words: space and the control characters tab to carriage return.
