@@ -26,26 +26,69 @@ from courtside.session import bound_batches, scratch_path, ship_package
 SEQUENCE = 1024
 #: Lengths are counted in classes of so many tokens.
 GRAIN = 8
-#: Distinct words whose ids a worker remembers, and their greatest length.
-REMEMBERED, MEMORABLE = 100_000, 32
+#: Words whose ids a worker remembers at least (at most twice as many), and their greatest length.
+REMEMBERED, MEMORABLE = 150_000, 32
+#: Words that the tokenizer gets as one text.
+JOINED = 200
 #: White space with the word after it.  A text's ids are those of these parts in a row,
 #: as the vocabulary's own split never joins a character to white space behind it.
 PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_IDS: dict[str, dict[str, bytes]] = {}
+_IDS: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
-def encode(tokenizer, texts: list[str], known: dict[str, bytes]) -> Iterator[bytes]:
-    """Each text's ids as little-endian unsigned 32-bit numbers."""
-    for text in texts:
-        parts = PART.findall(text)
-        new = list({p for p in parts if p not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(parts))
-        made = {part: np.array(got.ids, "<u4").tobytes()
-                for part, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))} if new else {}
-        yield b"".join([made[p] if p in made else known[p] for p in parts])
-        known.update((part, ids) for part, ids in made.items() if len(part) <= MEMORABLE)
+def token_widths(tokenizer) -> np.ndarray:
+    """Bytes of text that each id stands for; a byte-level vocabulary writes a byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, int)
+    widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return widths
+
+
+def ids_of_parts(tokenizer, widths: np.ndarray, parts: list[str]) -> dict[str, bytes]:
+    """Each part's ids as little-endian unsigned 32-bit numbers.
+
+    A call and its result cost more than a word's own ids, so parts that start with white
+    space and end with a word are joined to texts; the ids' widths tell them apart again."""
+    joinable, groups = [], []
+    for part in parts:
+        if part[0] in " \t\n\r" and not part[-1].isspace():
+            joinable.append(part)
+        else:
+            groups.append([part])
+    groups += [joinable[i:i + JOINED] for i in range(0, len(joinable), JOINED)]
+    texts = ["".join(group) for group in groups]
+    found = {}
+    for group, text, got in zip(groups, texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        ids = np.array(got.ids, "<u4")
+        data = ids.tobytes()
+        if len(group) == 1:
+            found[group[0]] = data
+            continue
+        sizes = list(map(len, group if text.isascii() else [part.encode() for part in group]))
+        stops = (4 * np.searchsorted(np.cumsum(widths[ids]), np.cumsum(sizes)) + 4).tolist()
+        found.update(zip(group, [data[i:j] for i, j in zip([0, *stops], stops)]))
+    return found
+
+
+def encode(tokenizer, widths: np.ndarray, texts: list[str], recent: dict[str, bytes],
+           older: dict[str, bytes]) -> list[bytes]:
+    """Each text's ids as little-endian unsigned 32-bit numbers.
+
+    ``recent`` and ``older`` remember words' ids; words not met again while ``recent`` filled up are forgotten."""
+    split = [PART.findall(text) for text in texts]
+    missing = set().union(*split).difference(recent)
+    recent.update([(part, older[part]) for part in missing if part in older])
+    new = [part for part in missing if part not in recent]
+    recent.update(ids_of_parts(tokenizer, widths, new))
+    out = [b"".join(map(recent.__getitem__, parts)) for parts in split]
+    for part in new:
+        if len(part) > MEMORABLE:
+            del recent[part]
+    if len(recent) > REMEMBERED:
+        older.clear()
+        older.update(recent)
+        recent.clear()
+    return out
 
 
 def knapsack(worth: np.ndarray) -> np.ndarray:
@@ -150,14 +193,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary.value)
-        known = _IDS.setdefault(tokenizer_file, {})
+        widths, remembered = token_widths(tokenizer), _IDS.setdefault(tokenizer_file, ({}, {}))
         lane, ranks = TaskContext.get().partitionId(), np.zeros(SEQUENCE // GRAIN + 1, int)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)
                 out = []
                 for doc, ids in zip(rows.column(0).to_pylist(),
-                                    encode(tokenizer, [t or "" for t in rows.column(1).to_pylist()], known)):
+                                    encode(tokenizer, widths, [t or "" for t in rows.column(1).to_pylist()], *remembered)):
                     ids += b"\0\0\0\0"
                     total = len(ids) // 4
                     for start in range(0, total, SEQUENCE):

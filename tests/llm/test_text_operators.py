@@ -16,7 +16,7 @@ from courtside.llm.embedding_links import linked_embeddings
 from courtside.llm.language_model import backoff_scores
 from courtside.llm.license_scan import TEMPLATES, file_licenses
 from courtside.llm.near_duplicates import near_duplicates
-from courtside.llm.packing import cutting_stock, packed_documents
+from courtside.llm.packing import cutting_stock, encode, packed_documents, token_widths
 from courtside.llm.quality_model import fit
 from courtside.llm.quality_rules import ablations, apply_policy, rule_ledger
 from courtside.llm.secrets import all_spans, infer, masked, secret_spans
@@ -87,6 +87,25 @@ def test_packing_covers_every_id_once(docs):
         assert at == len(ids)
 
 
+def test_words_are_tokenized_together_and_only_once():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        """The tokenizer, counting the texts that it gets."""
+        plain, calls = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.calls += len(texts)
+            return self.plain.encode_batch_fast(texts, **options)
+
+    tokenizer, memory = Counting(), ({}, {})
+    texts = [" ".join(words(seed, 2000)) + " 漢字 é<|endoftext|>x  \n" for seed in range(3)]
+    for _ in range(2):
+        got = encode(tokenizer, token_widths(tokenizer.plain), texts, *memory)
+        assert got == [np.array(tokenizer.plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert tokenizer.calls < 50
+
+
 def test_patterns_meet_demand_with_little_waste():
     demand = np.bincount(np.random.default_rng(1).integers(1, 65, 5000), minlength=65)
     patterns, uses = cutting_stock(demand)
